@@ -57,19 +57,19 @@ def percent_rounded(part: Column, whole: Column) -> Column:
     return hundredths / F.lit(100.0)
 
 
-def is_legal_ball(wides: Column = F.col("wides"), no_balls: Column = F.col("no_balls")) -> Column:
-    return (wides == 0) & (no_balls == 0)
+def is_legal_ball() -> Column:
+    """No wide and no no-ball on the ball."""
+    return (F.col("wides") == 0) & (F.col("no_balls") == 0)
 
 
-def runs_conceded(runs_batter: Column = F.col("runs_batter"), wides: Column = F.col("wides"),
-                  no_balls: Column = F.col("no_balls")) -> Column:
+def runs_conceded() -> Column:
     """Runs charged to the bowler: off the bat plus wides and no-balls."""
-    return runs_batter + wides + no_balls
+    return F.col("runs_batter") + F.col("wides") + F.col("no_balls")
 
 
-def is_bowler_wicket(wicket: Column = F.col("wicket"),
-                     kind: Column = F.col("wicket_kind")) -> Column:
-    return wicket & kind.isin(BOWLER_WICKET_KINDS)
+def is_bowler_wicket() -> Column:
+    """A dismissal credited to the bowler."""
+    return F.col("wicket") & F.col("wicket_kind").isin(BOWLER_WICKET_KINDS)
 
 
 def count_if(cond: Column) -> Column:

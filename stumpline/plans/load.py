@@ -49,8 +49,12 @@ class ParsedLoad:
         return rejected_members(self.members)
 
 
-def parse_load(members: DataFrame) -> ParsedLoad:
-    """Parse, validate and number the members; the result is checkpointed."""
+def parse_load(members: DataFrame, offsets: tuple[int, int, int] = (0, 0, 0)) -> ParsedLoad:
+    """Parse, validate and number the members; the result is checkpointed.
+
+    ``offsets`` are the match, innings and ball ids already used, for loads
+    that append to earlier ones.
+    """
     checkpoint_dir(members.sparkSession)
     parsed = (parse_members(distinct_members(members)).drop("body")
               .checkpoint(eager=True))
@@ -60,8 +64,11 @@ def parse_load(members: DataFrame) -> ParsedLoad:
                          ball_count(F.col("doc")).alias("n_balls"))
     ids = dense_positions(counts, MEMBER_KEY,
                           {"match": "one", "inning": "n_innings", "ball": "n_balls"})
-    ids = ids.select(*MEMBER_KEY, F.col("match_start").alias("match_id"),
-                     "inning_start", "ball_start")
+    match_off, inning_off, ball_off = offsets
+    ids = ids.select(*MEMBER_KEY,
+                     (F.col("match_start") + match_off).alias("match_id"),
+                     (F.col("inning_start") + inning_off).alias("inning_start"),
+                     (F.col("ball_start") + ball_off).alias("ball_start"))
     numbered = docs.join(ids, MEMBER_KEY).checkpoint(eager=True)
     return ParsedLoad(parsed, numbered)
 

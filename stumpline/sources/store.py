@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 VERSIONS = "versions"
@@ -70,3 +71,88 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+class BatchLog:
+    """Exactly-once output of micro-batches without deleting anything.
+
+    Each attempt at a batch writes into a fresh folder; a marker file named
+    after the batch id, the attempt and its row counts commits it. A batch
+    that is replayed after its marker exists is skipped, and an attempt that
+    died before its marker is never read.
+    """
+
+    MARKERS = "_batches"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _markers(self) -> list[tuple[int, str, list[int]]]:
+        folder = self._Path(f"{self.root}/{self.MARKERS}")
+        if not self._fs.exists(folder):
+            return []
+        out = []
+        for status in self._fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith(".") or name.startswith("_"):
+                continue
+            batch, attempt, *counts = name.split("_")
+            out.append((int(batch), attempt, [int(c) for c in counts]))
+        return sorted(out)
+
+    def committed(self, batch_id: int) -> bool:
+        return any(b == batch_id for b, _, _ in self._markers())
+
+    def totals_before(self, batch_id: int, width: int) -> list[int]:
+        """Sums of the recorded counts of all committed batches before ``batch_id``."""
+        sums = [0] * width
+        for b, _, counts in self._markers():
+            if b < batch_id:
+                sums = [s + c for s, c in zip(sums, counts + [0] * width)]
+        return sums
+
+    def new_attempt(self) -> str:
+        return uuid.uuid4().hex[:12]
+
+    def attempt_path(self, batch_id: int, attempt: str, dataset: str) -> str:
+        return f"{self.root}/{dataset}/batch={batch_id}/attempt={attempt}"
+
+    def commit(self, batch_id: int, attempt: str, counts: list[int] | None = None) -> None:
+        name = "_".join([f"{batch_id:020d}", attempt, *[str(int(c)) for c in (counts or [])]])
+        self._fs.create(self._Path(f"{self.root}/{self.MARKERS}/{name}"), False).close()
+
+    def committed_paths(self, dataset: str) -> list[str]:
+        return [self.attempt_path(b, a, dataset) for b, a, _ in self._markers()]
+
+    def read(self, dataset: str, schema: str) -> DataFrame:
+        """Rows of ``dataset`` from every committed batch, with its ``batch`` id.
+
+        All committed attempt folders are read in one scan; the batch id comes
+        from the folder name.
+        """
+        paths = [p for p in self.committed_paths(dataset) if self._fs.exists(self._Path(p))]
+        full = f"{schema}, batch BIGINT, attempt STRING"
+        if not paths:
+            return self.spark.createDataFrame([], full).drop("attempt")
+        return (self.spark.read.option("basePath", f"{self.root}/{dataset}").schema(full)
+                .parquet(*paths).drop("attempt"))
+
+
+def read_stream_parquet(spark: SparkSession, path: str, schema, files_per_batch: int = 1
+                        ) -> DataFrame:
+    """A Parquet dataset read as a stream of files.
+
+    A dataset folder streams as is; a single-file dataset streams from its
+    folder, filtered to that one file name.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
