@@ -275,3 +275,108 @@ def run_partnerships(spark: SparkSession, base: str) -> DataFrame:
 def run_player_career(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse(spark, base)
     return player_career(w.players, w.deliveries)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the plans above.
+
+BATTER_TOTALS_SQL = """
+SELECT batter_id, count(*) AS balls, CAST(coalesce(sum(runs_batter), 0) AS BIGINT) AS runs
+FROM delivery_rows WHERE batter_id IS NOT NULL GROUP BY batter_id
+"""
+
+BATTING_SCORECARD_SQL = """
+WITH outs AS (SELECT DISTINCT inning_id, player_out FROM delivery_rows
+              WHERE wicket AND player_out IS NOT NULL)
+SELECT d.inning_id, d.batter_id, min(d.match_id) AS match_id,
+       CAST(sum(d.runs_batter) AS BIGINT) AS runs, count(*) AS balls,
+       count(*) FILTER (WHERE d.runs_batter = 4) AS fours,
+       count(*) FILTER (WHERE d.runs_batter = 6) AS sixes,
+       bool_or(o.player_out IS NOT NULL) AS dismissed,
+       sum(d.runs_batter) * 100.0 / count(*) AS strike_rate
+FROM delivery_rows d
+LEFT JOIN outs o ON o.inning_id = d.inning_id AND o.player_out = d.batter_id
+WHERE d.batter_id IS NOT NULL
+GROUP BY d.inning_id, d.batter_id
+"""
+
+TOP_STRIKE_RATES_SQL = """
+SELECT p.name AS player_name, sum(d.runs_batter) * 100.0 / count(*) AS strike_rate
+FROM player_rows p
+JOIN delivery_rows d ON p.registry = d.batter_id
+JOIN innings_rows i ON d.inning_id = i.id
+JOIN match_rows m ON i.match_id = m.id
+WHERE m.season = '2019/20'
+GROUP BY p.name
+ORDER BY strike_rate DESC NULLS LAST, player_name
+LIMIT 10
+"""
+
+STRIKE_RATES_BY_SEASON_SQL = """
+SELECT m.season, p.name AS player_name, count(*) AS total_balls,
+       CAST(sum(d.runs_batter) AS BIGINT) AS total_runs,
+       sum(d.runs_batter) * 100.0 / count(*) AS strike_rate
+FROM delivery_rows d
+JOIN innings_rows i ON d.inning_id = i.id
+JOIN match_rows m ON i.match_id = m.id
+JOIN player_rows p ON p.registry = d.batter_id
+GROUP BY m.season, p.name
+"""
+
+SEASON_BATTING_LEADERS_SQL = """
+WITH t AS (SELECT m.season, m.gender, p.name AS player_name,
+                  CAST(sum(d.runs_batter) AS BIGINT) AS runs, count(*) AS balls
+           FROM delivery_rows d JOIN match_rows m ON d.match_id = m.id
+           JOIN player_rows p ON p.registry = d.batter_id
+           GROUP BY 1, 2, 3)
+SELECT season, gender, rank, player_name, runs, balls FROM (
+  SELECT *, row_number() OVER (PARTITION BY season, gender
+                               ORDER BY runs DESC NULLS LAST, player_name) AS rank FROM t)
+WHERE rank <= 5
+"""
+
+ALL_HEAD_TO_HEAD_SQL = """
+WITH names AS (SELECT registry, min(name) AS name FROM player_rows
+               WHERE registry IS NOT NULL GROUP BY registry),
+     pairs AS (SELECT batter_id, bowler_id, count(*) AS deliveries,
+                      CAST(sum(runs_batter) AS BIGINT) AS total_runs,
+                      count(*) FILTER (WHERE wicket AND player_out = batter_id) AS dismissals
+               FROM delivery_rows WHERE batter_id IS NOT NULL AND bowler_id IS NOT NULL
+               GROUP BY 1, 2)
+SELECT p.batter_id, p.bowler_id, a.name AS batter_name, b.name AS bowler_name, p.deliveries,
+       p.total_runs, p.dismissals, (p.total_runs / p.deliveries) * 100 AS strike_rate
+FROM pairs p LEFT JOIN names a ON a.registry = p.batter_id
+LEFT JOIN names b ON b.registry = p.bowler_id
+"""
+
+HEAD_TO_HEAD_SQL = """
+WITH busiest AS (SELECT p.name FROM delivery_rows d JOIN player_rows p
+                 ON d.bowler_id = p.registry WHERE d.bowler_id IS NOT NULL
+                 GROUP BY d.bowler_id, p.name ORDER BY count(*) DESC, p.name LIMIT 1),
+     bowler AS (SELECT registry FROM player_rows WHERE name = (SELECT name FROM busiest))
+SELECT p.name, count(*) AS deliveries, CAST(sum(d.runs_batter) AS BIGINT) AS total_runs,
+       (sum(d.runs_batter) / count(*)) * 100 AS strike_rate
+FROM delivery_rows d JOIN player_rows p ON p.registry = d.batter_id
+WHERE d.bowler_id IN (SELECT registry FROM bowler)
+GROUP BY d.batter_id, p.name
+"""
+
+PARTNERSHIPS_SQL = """
+WITH b AS (SELECT inning_id, id, runs_total, wicket,
+                  CASE WHEN batter_id IS NULL OR non_striker_id IS NULL THEN NULL
+                       ELSE least(batter_id, non_striker_id) END AS player_a,
+                  CASE WHEN batter_id IS NULL THEN non_striker_id
+                       WHEN non_striker_id IS NULL THEN batter_id
+                       ELSE greatest(batter_id, non_striker_id) END AS player_b
+           FROM delivery_rows),
+     s AS (SELECT *, CASE WHEN lag(id) OVER w IS NULL
+                            OR lag(player_a) OVER w IS DISTINCT FROM player_a
+                            OR lag(player_b) OVER w IS DISTINCT FROM player_b
+                          THEN 1 ELSE 0 END AS start
+           FROM b WINDOW w AS (PARTITION BY inning_id ORDER BY id)),
+     g AS (SELECT *, sum(start) OVER (PARTITION BY inning_id ORDER BY id
+                                      ROWS UNBOUNDED PRECEDING) AS stand FROM s)
+SELECT inning_id, min(id) AS first_ball_id, max(id) AS last_ball_id,
+       any_value(player_a) AS player_a, any_value(player_b) AS player_b, count(*) AS balls,
+       CAST(sum(runs_total) AS BIGINT) AS runs, arg_max(wicket, id) AS ended_by_wicket
+FROM g GROUP BY inning_id, stand
+"""

@@ -73,3 +73,21 @@ def run_matchup_pagerank(spark: SparkSession, base: str) -> DataFrame:
 
 def run_player_components(spark: SparkSession, base: str) -> DataFrame:
     return player_components(Warehouse(spark, base).deliveries)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the plans above.
+
+PAIR_BALL_COUNTS_SQL = """
+SELECT batter_id, bowler_id, count(*) AS balls FROM delivery_rows GROUP BY 1, 2
+"""
+
+MATCHUP_EDGES_SQL = """
+SELECT batter_id AS src, bowler_id AS dst, count(*) AS weight FROM delivery_rows
+WHERE batter_id IS NOT NULL AND bowler_id IS NOT NULL GROUP BY 1, 2
+"""
+
+MATCHUP_VERTICES_SQL = """
+SELECT id, CASE WHEN bool_or(bowls) THEN 'bowler' ELSE 'batsman' END AS node_type FROM (
+  SELECT batter_id AS id, false AS bowls FROM delivery_rows
+  UNION ALL SELECT bowler_id, true FROM delivery_rows) WHERE id IS NOT NULL GROUP BY id
+"""

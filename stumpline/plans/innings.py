@@ -72,3 +72,38 @@ def run_over_progression(spark: SparkSession, base: str) -> DataFrame:
 def run_powerplay_scores(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse(spark, base)
     return powerplay_scores(w.deliveries, w.innings)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the plans above.
+
+INNINGS_TOTALS_SQL = """
+WITH b AS (SELECT inning_id, sum(runs_total) AS runs, count(*) FILTER (WHERE wicket) AS wickets,
+                  count(*) FILTER (WHERE wides = 0 AND no_balls = 0) AS legal_balls
+           FROM delivery_rows GROUP BY inning_id)
+SELECT i.id AS innings_id, i.match_id, i.team, CAST(coalesce(b.runs, 0) AS BIGINT) AS runs,
+       coalesce(b.wickets, 0) AS wickets, coalesce(b.legal_balls, 0) AS legal_balls,
+       i.target_runs,
+       CASE WHEN i.target_runs > 0 THEN coalesce(b.runs, 0) >= i.target_runs END
+         AS reached_target
+FROM innings_rows i LEFT JOIN b ON b.inning_id = i.id
+"""
+
+OVER_PROGRESSION_SQL = """
+WITH o AS (SELECT inning_id, over, CAST(sum(runs_total) AS BIGINT) AS runs,
+                  count(*) FILTER (WHERE wicket) AS wickets
+           FROM delivery_rows GROUP BY inning_id, over)
+SELECT a.inning_id, a.over, a.runs, a.wickets,
+       (SELECT CAST(sum(b.runs) AS BIGINT) FROM o b
+        WHERE b.inning_id = a.inning_id AND b.over <= a.over) AS cumulative_runs,
+       (SELECT CAST(sum(b.wickets) AS BIGINT) FROM o b
+        WHERE b.inning_id = a.inning_id AND b.over <= a.over) AS cumulative_wickets
+FROM o a
+"""
+
+POWERPLAY_SCORES_SQL = """
+SELECT d.inning_id, min(d.match_id) AS match_id, i.team, CAST(sum(d.runs_total) AS BIGINT) AS runs,
+       count(*) FILTER (WHERE d.wicket) AS wickets,
+       count(*) FILTER (WHERE d.wides = 0 AND d.no_balls = 0) AS legal_balls
+FROM delivery_rows d LEFT JOIN innings_rows i ON i.id = d.inning_id
+WHERE d.over < 6 GROUP BY d.inning_id, i.team
+"""

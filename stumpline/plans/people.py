@@ -97,3 +97,56 @@ def run_player_of_match_awards(spark: SparkSession, base: str) -> DataFrame:
 def run_named_deliveries(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse(spark, base)
     return named_deliveries(w.matches, w.innings, w.deliveries, w.players)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the plans above.
+
+ACTIVE_PLAYERS_SQL = """
+WITH names AS (SELECT registry, min(name) AS name FROM player_rows
+               WHERE registry IS NOT NULL GROUP BY registry),
+     r AS (SELECT batter_id AS id, true AS bat, false AS bowl FROM delivery_rows
+           UNION ALL SELECT bowler_id, false, true FROM delivery_rows)
+SELECT r.id, bool_or(bat) AS batted, bool_or(bowl) AS bowled, n.name
+FROM r LEFT JOIN names n ON n.registry = r.id WHERE r.id IS NOT NULL GROUP BY r.id, n.name
+"""
+
+UMPIRE_APPEARANCES_SQL = """
+WITH o AS (SELECT id, umpire1 AS official, 'on_field' AS role FROM match_rows
+           UNION ALL SELECT id, umpire2, 'on_field' FROM match_rows
+           UNION ALL SELECT id, tv_umpire, 'tv' FROM match_rows
+           UNION ALL SELECT id, reserve_umpire, 'reserve' FROM match_rows
+           UNION ALL SELECT id, match_referee, 'referee' FROM match_rows),
+     per AS (SELECT id, official, bool_or(role = 'on_field') AS on_field, bool_or(role = 'tv') AS tv,
+                    bool_or(role = 'reserve') AS reserve, bool_or(role = 'referee') AS referee
+             FROM o WHERE official IS NOT NULL AND official <> '' GROUP BY id, official)
+SELECT official, count(*) FILTER (WHERE on_field) AS on_field, count(*) FILTER (WHERE tv) AS tv,
+       count(*) FILTER (WHERE reserve) AS reserve, count(*) FILTER (WHERE referee) AS referee,
+       count(*) AS matches
+FROM per GROUP BY official
+"""
+
+PLAYER_OF_MATCH_AWARDS_SQL = """
+SELECT player_of_match AS player_name, season, count(*) AS awards
+FROM match_rows WHERE player_of_match IS NOT NULL AND player_of_match <> ''
+GROUP BY 1, 2
+"""
+
+PLAYER_LOOKUP_SQL = """
+SELECT name, registry FROM player_rows WHERE name = (SELECT min(name) FROM player_rows)
+"""
+
+NAMED_DELIVERIES_SQL = """
+WITH names AS (SELECT registry, min(name) AS name FROM player_rows
+               WHERE registry IS NOT NULL GROUP BY registry)
+SELECT d.id AS delivery_id, m.season, m.gender, i.team AS batting_team, a.name AS batter,
+       b.name AS bowler, c.name AS non_striker, o.name AS player_out_name, f.name AS fielder_name,
+       d.over, d.runs_batter, d.runs_total, d.wicket, d.wicket_kind
+FROM delivery_rows d
+LEFT JOIN match_rows m ON m.id = d.match_id
+LEFT JOIN innings_rows i ON i.id = d.inning_id
+LEFT JOIN names a ON a.registry = d.batter_id
+LEFT JOIN names b ON b.registry = d.bowler_id
+LEFT JOIN names c ON c.registry = d.non_striker_id
+LEFT JOIN names o ON o.registry = d.player_out
+LEFT JOIN names f ON f.registry = d.fielder
+"""

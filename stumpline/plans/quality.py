@@ -90,3 +90,32 @@ def run_referential_checks(spark: SparkSession, base: str) -> DataFrame:
 def run_duplicate_matches(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse(spark, base)
     return duplicate_matches(w.matches, w.deliveries)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the plans above.
+
+REFERENTIAL_CHECKS_SQL = """
+WITH reg AS (SELECT DISTINCT registry FROM player_rows WHERE registry IS NOT NULL),
+     d AS (SELECT d.*, i.id AS i_id, i.match_id AS i_match FROM delivery_rows d
+           LEFT JOIN innings_rows i ON i.id = d.inning_id)
+SELECT 'innings_without_match' AS check_name,
+       (SELECT count(*) FROM innings_rows WHERE match_id NOT IN (SELECT id FROM match_rows
+        WHERE id IS NOT NULL)) AS bad_rows
+UNION ALL SELECT 'ball_without_innings', (SELECT count(*) FROM d WHERE i_id IS NULL)
+UNION ALL SELECT 'ball_match_mismatch', (SELECT count(*) FROM d WHERE i_id IS NOT NULL
+                                          AND match_id <> i_match)
+UNION ALL SELECT 'unknown_batter', (SELECT count(*) FROM d WHERE batter_id IS NOT NULL
+                                    AND batter_id NOT IN (SELECT registry FROM reg))
+UNION ALL SELECT 'unknown_bowler', (SELECT count(*) FROM d WHERE bowler_id IS NOT NULL
+                                    AND bowler_id NOT IN (SELECT registry FROM reg))
+UNION ALL SELECT 'unknown_non_striker', (SELECT count(*) FROM d WHERE non_striker_id IS NOT NULL
+                                         AND non_striker_id NOT IN (SELECT registry FROM reg))
+UNION ALL SELECT 'unknown_player_out', (SELECT count(*) FROM d WHERE player_out IS NOT NULL
+                                        AND player_out NOT IN (SELECT registry FROM reg))
+UNION ALL SELECT 'unknown_fielder', (SELECT count(*) FROM d WHERE fielder IS NOT NULL
+                                     AND fielder NOT IN (SELECT registry FROM reg))
+UNION ALL SELECT 'null_batter', (SELECT count(*) FROM d WHERE batter_id IS NULL)
+UNION ALL SELECT 'null_bowler', (SELECT count(*) FROM d WHERE bowler_id IS NULL)
+UNION ALL SELECT 'extras_mismatch', (SELECT count(*) FROM d
+                                     WHERE runs_extra <> wides + no_balls + byes + leg_byes)
+"""

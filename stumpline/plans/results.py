@@ -304,3 +304,123 @@ def run_venue_summary(spark: SparkSession, base: str) -> DataFrame:
 def run_team_elo_ratings(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse(spark, base)
     return team_elo_ratings(w.matches, w.innings)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the plans above.
+
+WINS_PER_TEAM_SQL = """
+SELECT season, gender, winner, count(*) AS total_wins
+FROM match_rows WHERE winner IS NOT NULL
+GROUP BY season, gender, winner
+"""
+
+MATCHES_BATTED_SQL = """
+SELECT m.season, m.gender, i.team, count(DISTINCT i.match_id) AS total_matches
+FROM innings_rows i JOIN match_rows m ON i.match_id = m.id
+GROUP BY m.season, m.gender, i.team
+"""
+
+WIN_RECORDS_SQL = """
+WITH w AS (SELECT season, gender, winner AS team, count(*) AS total_wins
+           FROM match_rows WHERE winner IS NOT NULL GROUP BY 1, 2, 3),
+     p AS (SELECT m.season, m.gender, i.team, count(DISTINCT m.id) AS total_matches
+           FROM match_rows m JOIN innings_rows i ON m.id = i.match_id GROUP BY 1, 2, 3)
+SELECT w.season AS year, w.gender, w.team, w.total_wins, p.total_matches,
+       ((w.total_wins * 20000 + p.total_matches) // (2 * p.total_matches)) / 100.0
+         AS win_percentage
+FROM w JOIN p ON w.season = p.season AND w.gender = p.gender AND w.team = p.team
+"""
+
+BEST_TEAM_BY_GENDER_SQL = """
+WITH r AS (""" + WIN_RECORDS_SQL + """)
+SELECT gender, team, win_percentage AS max_win_percentage
+FROM (SELECT *, row_number() OVER (PARTITION BY gender ORDER BY win_percentage DESC, team)
+        AS rk FROM r WHERE year = '2019') t
+WHERE rk = 1
+"""
+
+WIN_RECORDS_ALL_TEAMS_SQL = """
+WITH p AS (SELECT m.season, m.gender, i.team, count(DISTINCT m.id) AS total_matches
+           FROM match_rows m JOIN innings_rows i ON m.id = i.match_id GROUP BY 1, 2, 3),
+     w AS (SELECT season, gender, winner AS team, count(*) AS total_wins
+           FROM match_rows WHERE winner IS NOT NULL GROUP BY 1, 2, 3)
+SELECT p.season AS year, p.gender, p.team, coalesce(w.total_wins, 0) AS total_wins,
+       p.total_matches,
+       ((coalesce(w.total_wins, 0) * 20000 + p.total_matches) // (2 * p.total_matches)) / 100.0
+         AS win_percentage
+FROM p LEFT JOIN w ON p.season = w.season AND p.gender = w.gender AND p.team = w.team
+"""
+
+TOSS_OUTCOMES_SQL = """
+SELECT gender, toss_decision, count(*) AS matches,
+       count(*) FILTER (WHERE winner = toss_winner) AS toss_winner_won,
+       ((count(*) FILTER (WHERE winner = toss_winner) * 20000 + count(*)) // (2 * count(*)))
+         / 100.0 AS win_share
+FROM match_rows
+WHERE winner IS NOT NULL AND winner <> '' AND toss_winner IS NOT NULL AND toss_winner <> ''
+GROUP BY gender, toss_decision
+"""
+
+CHASE_OUTCOMES_SQL = """
+SELECT m.gender, CAST(floor(i.target_runs / 20) * 20 AS BIGINT) AS band, count(*) AS chases,
+       count(*) FILTER (WHERE m.winner = i.team) AS won,
+       count(*) FILTER (WHERE m.winner IS NULL OR m.winner = '') AS no_winner,
+       ((count(*) FILTER (WHERE m.winner = i.team) * 20000 + count(*)) // (2 * count(*)))
+         / 100.0 AS win_share
+FROM innings_rows i JOIN match_rows m ON i.match_id = m.id
+WHERE i.target_runs > 0
+GROUP BY 1, 2
+"""
+
+REDUCED_TARGETS_SQL = """
+SELECT i.id AS innings_id, i.match_id, i.team, i.target_runs, i.target_overs,
+       m.overs AS match_overs, m.overs - i.target_overs AS overs_lost
+FROM innings_rows i JOIN match_rows m ON i.match_id = m.id
+WHERE i.target_runs > 0 AND i.target_overs > 0 AND i.target_overs < m.overs
+"""
+
+TEAM_HEAD_TO_HEAD_SQL = """
+WITH t AS (SELECT match_id, min(team) AS team_a, max(team) AS team_b
+           FROM innings_rows WHERE team IS NOT NULL GROUP BY match_id
+           HAVING count(DISTINCT team) = 2 AND min(team) <> '')
+SELECT m.gender, t.team_a, t.team_b, count(*) AS matches,
+       count(*) FILTER (WHERE m.winner = t.team_a) AS wins_a,
+       count(*) FILTER (WHERE m.winner = t.team_b) AS wins_b,
+       count(*) FILTER (WHERE m.winner IS NULL OR m.winner = '') AS no_winner
+FROM t JOIN match_rows m ON m.id = t.match_id
+GROUP BY 1, 2, 3
+"""
+
+MATCH_SUMMARY_SQL = """
+WITH r AS (SELECT match_id, id, team,
+                  row_number() OVER (PARTITION BY match_id ORDER BY id) AS rn,
+                  count(*) OVER (PARTITION BY match_id) AS n
+           FROM innings_rows),
+     runs AS (SELECT inning_id, sum(runs_total) AS runs FROM delivery_rows GROUP BY 1),
+     balls AS (SELECT match_id, count(*) AS balls FROM delivery_rows GROUP BY 1)
+SELECT m.id AS match_id, m.season, m.gender, m.winner,
+       f.team AS first_team,
+       CAST(CASE WHEN f.id IS NOT NULL THEN coalesce(fr.runs, 0) END AS BIGINT) AS first_runs,
+       s.team AS second_team,
+       CAST(CASE WHEN s.id IS NOT NULL THEN coalesce(sr.runs, 0) END AS BIGINT) AS second_runs,
+       coalesce(f.n, 0) AS innings, coalesce(b.balls, 0) AS balls
+FROM match_rows m
+LEFT JOIN r f ON f.match_id = m.id AND f.rn = 1
+LEFT JOIN r s ON s.match_id = m.id AND s.rn = 2
+LEFT JOIN runs fr ON fr.inning_id = f.id
+LEFT JOIN runs sr ON sr.inning_id = s.id
+LEFT JOIN balls b ON b.match_id = m.id
+"""
+
+VENUE_SUMMARY_SQL = """
+WITH f AS (SELECT match_id, id AS first_id, team AS first_team FROM (
+             SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY id) AS rn
+             FROM innings_rows) WHERE rn = 1),
+     runs AS (SELECT inning_id, sum(runs_total) AS runs FROM delivery_rows GROUP BY 1)
+SELECT m.venue, count(*) AS matches,
+       avg(CASE WHEN f.first_id IS NOT NULL THEN coalesce(r.runs, 0) END)
+         AS avg_first_innings_runs,
+       count(*) FILTER (WHERE m.winner = f.first_team) AS bat_first_wins
+FROM match_rows m LEFT JOIN f ON f.match_id = m.id LEFT JOIN runs r ON r.inning_id = f.first_id
+GROUP BY m.venue
+"""
