@@ -44,15 +44,6 @@ def batting_scorecard(deliveries: DataFrame) -> DataFrame:
                     (F.col("runs") * F.lit(100.0) / F.col("balls")).alias("strike_rate")))
 
 
-def _balls_in_seasons(deliveries: DataFrame, innings: DataFrame, matches: DataFrame) -> DataFrame:
-    """Balls whose innings belongs to a match, tagged with the match season."""
-    innings_season = innings.select(F.col("id").alias("inning_id"),
-                                    F.col("match_id").alias("_mid")).join(
-        matches.select(F.col("id").alias("_mid"), "season"), "_mid").drop("_mid")
-    return deliveries.select("inning_id", "batter_id", "runs_batter").join(
-        innings_season, "inning_id")
-
-
 def top_strike_rates(deliveries: DataFrame, innings: DataFrame, matches: DataFrame,
                      players: DataFrame, season: str = "2019/20", k: int = 10) -> DataFrame:
     """The k best strike rates of one season, ties broken by player name.
@@ -190,6 +181,9 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
 def player_career(players: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Career batting and bowling totals of each registered player who batted or bowled.
 
+    Counts are 0 when a player has no balls in a role; sums of runs follow SQL
+    and are NULL when there is nothing to add.
+
     Each ball is unpivoted into its three roles and aggregated once per
     (player, match) and then per player, so the busiest bowler's balls are
     combined map-side rather than gathered in one task.
@@ -212,10 +206,9 @@ def player_career(players: DataFrame, deliveries: DataFrame) -> DataFrame:
     careers = (per_match.groupBy("registry")
                .agg(F.count(F.lit(1)).alias("matches"),
                     F.sum("balls_faced").cast("bigint").alias("balls_faced"),
-                    F.coalesce(F.sum("runs"), F.lit(0)).cast("bigint").alias("runs"),
+                    F.sum("runs").cast("bigint").alias("runs"),
                     F.sum("balls_bowled").cast("bigint").alias("balls_bowled"),
-                    F.coalesce(F.sum("runs_conceded"), F.lit(0)).cast("bigint")
-                    .alias("runs_conceded"),
+                    F.sum("runs_conceded").cast("bigint").alias("runs_conceded"),
                     F.sum("wickets").cast("bigint").alias("wickets"))
                .where((F.col("balls_faced") > 0) | (F.col("balls_bowled") > 0)))
     return (players.select("name", "registry").where(F.col("registry").isNotNull())
@@ -380,3 +373,23 @@ SELECT inning_id, min(id) AS first_ball_id, max(id) AS last_ball_id,
        CAST(sum(runs_total) AS BIGINT) AS runs, arg_max(wicket, id) AS ended_by_wicket
 FROM g GROUP BY inning_id, stand
 """
+
+PLAYER_CAREER_SQL = """
+WITH r AS (SELECT batter_id AS pid, 'bat' AS role, * FROM delivery_rows
+           UNION ALL SELECT bowler_id, 'bowl', * FROM delivery_rows
+           UNION ALL SELECT non_striker_id, 'run', * FROM delivery_rows),
+     c AS (SELECT pid AS registry, count(DISTINCT match_id) AS matches,
+                  count(*) FILTER (WHERE role = 'bat') AS balls_faced,
+                  CAST(sum(runs_batter) FILTER (WHERE role = 'bat') AS BIGINT) AS runs,
+                  count(*) FILTER (WHERE role = 'bowl') AS balls_bowled,
+                  CAST(sum(runs_batter + wides + no_balls) FILTER (WHERE role = 'bowl') AS BIGINT)
+                    AS runs_conceded,
+                  count(*) FILTER (WHERE role = 'bowl' AND wicket AND wicket_kind IN
+                    ('bowled', 'caught', 'lbw', 'stumped', 'caught and bowled', 'hit wicket'))
+                    AS wickets
+           FROM r WHERE pid IS NOT NULL GROUP BY pid)
+SELECT c.registry, p.name, c.matches, c.balls_faced, c.runs, c.balls_bowled, c.runs_conceded,
+       c.wickets
+FROM c JOIN player_rows p ON p.registry = c.registry
+WHERE c.balls_faced > 0 OR c.balls_bowled > 0
+"""

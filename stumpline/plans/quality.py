@@ -119,3 +119,17 @@ UNION ALL SELECT 'null_bowler', (SELECT count(*) FROM d WHERE bowler_id IS NULL)
 UNION ALL SELECT 'extras_mismatch', (SELECT count(*) FROM d
                                      WHERE runs_extra <> wides + no_balls + byes + leg_byes)
 """
+
+DUPLICATE_MATCHES_SQL = """
+WITH s AS (SELECT match_id, count(*) AS balls, sum(runs_total) AS runs,
+                  count(*) FILTER (WHERE wicket) AS wickets FROM delivery_rows GROUP BY match_id),
+     k AS (SELECT m.*, coalesce(s.balls, 0) AS balls, s.runs, coalesce(s.wickets, 0) AS wickets
+           FROM match_rows m LEFT JOIN s ON s.match_id = m.id)
+SELECT min(id) AS first_id, count(*) AS copies, list_sort(list(id)) AS ids
+FROM k
+GROUP BY city, date, event_name, match_number, gender, match_type, match_type_number,
+         match_referee, reserve_umpire, tv_umpire, umpire1, umpire2, winner, win_by_wickets,
+         overs, player_of_match, season, team_type, venue, toss_decision, toss_winner,
+         balls, runs, wickets
+HAVING count(*) >= 2
+"""
