@@ -7,13 +7,15 @@ joins so that each shuffle carries one row per group, not one per match.
 from __future__ import annotations
 
 import sys
+import uuid
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import count_if, percent_rounded
+from ..session import checkpoint_dir, scratch_path
 from ..sources.tables import Warehouse
 
 
@@ -216,11 +218,23 @@ def rated_matches(matches: DataFrame, innings: DataFrame) -> DataFrame:
             .select("gender", "date", "match_id", "team_a", "team_b", "winner"))
 
 
-def _elo_pass(games: pd.DataFrame) -> pd.DataFrame:
-    """Sequential Elo over one gender's matches, in (date, id) order."""
+ELO_STATE_DDL = "gkey string, gender string, team string, rating double, rated_matches bigint"
+
+
+def _gender_key(gender: Column) -> Column:
+    """A non-null grouping key per gender, so a NULL gender is a group too."""
+    return F.when(gender.isNull(), F.lit("null")).otherwise(F.concat(F.lit("="), gender))
+
+
+def _elo_replay(games: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+    """Continue one gender's ratings through a chunk of its matches, in (date, id) order."""
+    rating = dict(zip(state["team"], state["rating"]))
+    played = dict(zip(state["team"], state["rated_matches"]))
+    source = games if len(games) else state
+    if not len(source):
+        return pd.DataFrame(columns=["gkey", "gender", "team", "rating", "rated_matches"])
+    gkey, gender = source["gkey"].iloc[0], source["gender"].iloc[0]
     games = games.sort_values(["date", "match_id"], kind="mergesort")
-    rating: dict[str, float] = {}
-    played: dict[str, int] = {}
     for a, b, w in zip(games["team_a"], games["team_b"], games["winner"]):
         ra = rating.get(a, ELO_START)
         rb = rating.get(b, ELO_START)
@@ -230,22 +244,44 @@ def _elo_pass(games: pd.DataFrame) -> pd.DataFrame:
         rating[b] = rb - delta
         played[a] = played.get(a, 0) + 1
         played[b] = played.get(b, 0) + 1
-    gender = games["gender"].iloc[0] if len(games) else None
-    return pd.DataFrame({"gender": [gender] * len(rating), "team": list(rating),
-                         "rating": [rating[t] for t in rating],
-                         "rated_matches": [played[t] for t in rating]})
+    teams = list(rating)
+    return pd.DataFrame({"gkey": [gkey] * len(teams), "gender": [gender] * len(teams),
+                         "team": teams, "rating": [rating[t] for t in teams],
+                         "rated_matches": [played[t] for t in teams]})
 
 
-def team_elo_ratings(matches: DataFrame, innings: DataFrame) -> DataFrame:
+def team_elo_ratings(matches: DataFrame, innings: DataFrame,
+                     rows_per_chunk: int = 2_000_000) -> DataFrame:
     """Elo rating of every team after its last decided match, per gender.
 
-    Elo is a sequential recurrence, so each gender's matches are replayed in
-    date order inside one grouped task; the rows shipped there are five
-    narrow columns per rated match.
+    Elo is a sequential recurrence, so matches are replayed in (date, id)
+    order. They are range-partitioned by (date, id) into chunks of bounded
+    size; chunk after chunk, each gender's matches in the chunk are cogrouped
+    with that gender's current ratings and replayed in one task. A task thus
+    holds one chunk of one gender plus one rating per team, never the whole
+    history, and the ratings stay in Spark between chunks.
     """
-    games = rated_matches(matches, innings)
-    return games.groupBy("gender").applyInPandas(
-        _elo_pass, "gender string, team string, rating double, rated_matches bigint")
+    spark = matches.sparkSession
+    games = rated_matches(matches, innings).withColumn("gkey", _gender_key(F.col("gender")))
+    state = spark.createDataFrame([], ELO_STATE_DDL)
+    total = games.count()
+    chunks = max(1, -(-total // rows_per_chunk))
+    if chunks == 1:
+        parts = [games]
+    else:
+        checkpoint_dir(spark)
+        path = scratch_path(spark, f"elo-chunks-{uuid.uuid4().hex[:12]}")
+        (games.repartitionByRange(chunks, "date", "match_id")
+         .withColumn("_chunk", F.spark_partition_id())
+         .write.partitionBy("_chunk").parquet(path))
+        stored = spark.read.parquet(path)
+        parts = [stored.where(F.col("_chunk") == c).drop("_chunk") for c in range(chunks)]
+    for i, part in enumerate(parts):
+        state = (part.groupBy("gkey").cogroup(state.groupBy("gkey"))
+                 .applyInPandas(_elo_replay, ELO_STATE_DDL))
+        if i < len(parts) - 1:
+            state = state.checkpoint(eager=True)
+    return state.select("gender", "team", "rating", "rated_matches")
 
 
 def run_wins_per_team(spark: SparkSession, base: str) -> DataFrame:
