@@ -2,9 +2,10 @@
 
 Stages, all as Spark plans:
 
-1. members are deduplicated on (archive, member_pos), parsed in the JVM and
-   split into loadable documents and a quarantine of rejected members;
-2. the parsed documents are checkpointed, so later stages never re-parse;
+1. members are parsed in the JVM where they were read, and split into
+   loadable documents and a quarantine of rejected members;
+2. the parsed documents are checkpointed, so later stages never re-parse, and
+   repeated members (same archive and position) are dropped by key;
 3. dense ids in load order (archive, then member position) come from range
    partitioned running sums of per-document counts, and ball ids are
    computed inside each document from list positions, so the ball rows need
@@ -27,7 +28,7 @@ from ..operators.claims import accept_claims
 from ..operators.dense_ids import dense_positions
 from ..operators.joins import lookup_side
 from ..schemas import TABLE_DDL
-from ..session import checkpoint_dir, scratch_path
+from ..session import checkpoint_dir, default_partitions, scratch_path
 from ..sources.documents import (MEMBER_KEY, ball_count, distinct_members, innings_ball_counts,
                                  innings_count, loadable_documents, over_ball_counts,
                                  parse_members, prefix_sums, rejected_members)
@@ -55,9 +56,18 @@ def parse_load(members: DataFrame, offsets: tuple[int, int, int] = (0, 0, 0)) ->
     ``offsets`` are the match, innings and ball ids already used, for loads
     that append to earlier ones.
     """
-    checkpoint_dir(members.sparkSession)
-    parsed = (parse_members(distinct_members(members)).drop("body")
-              .checkpoint(eager=True))
+    spark = members.sparkSession
+    checkpoint_dir(spark)
+    # Parsing runs where the members were read; repeated members are then
+    # found by key on the checkpointed result, so bodies are not shuffled.
+    # Only an input with fewer splits than task slots is spread out first.
+    slots = spark.sparkContext.defaultParallelism
+    if members.rdd.getNumPartitions() < slots:
+        members = members.repartition(slots)
+    parsed = parse_members(members).drop("body").checkpoint(eager=True)
+    deduplicated = distinct_members(parsed)
+    if deduplicated is not parsed:
+        parsed = deduplicated.checkpoint(eager=True)
     docs = loadable_documents(parsed)
     counts = docs.select(*MEMBER_KEY, F.lit(1).alias("one"),
                          innings_count(F.col("doc")).alias("n_innings"),
@@ -69,7 +79,10 @@ def parse_load(members: DataFrame, offsets: tuple[int, int, int] = (0, 0, 0)) ->
                      (F.col("match_start") + match_off).alias("match_id"),
                      (F.col("inning_start") + inning_off).alias("inning_start"),
                      (F.col("ball_start") + ball_off).alias("ball_start"))
-    numbered = docs.join(ids, MEMBER_KEY).checkpoint(eager=True)
+    # The one shuffle of the documents: an explicit partition count keeps the
+    # ball rows exploded from them spread over that many tasks.
+    spread = docs.repartition(default_partitions(spark), *MEMBER_KEY)
+    numbered = spread.join(ids, MEMBER_KEY).checkpoint(eager=True)
     return ParsedLoad(parsed, numbered)
 
 

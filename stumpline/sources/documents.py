@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import fits_broadcast
 from ..schemas import CORRUPT_COLUMN, DOCUMENT_SCHEMA_WITH_CORRUPT
 
 MEMBER_KEY = ["archive", "member_pos"]
@@ -22,8 +23,24 @@ def json_member(member: Column) -> Column:
 
 
 def distinct_members(members: DataFrame) -> DataFrame:
-    """One row per (archive, member_pos); rows sharing that key are copies of one member."""
-    return members.dropDuplicates(MEMBER_KEY)
+    """One row per (archive, member_pos); rows sharing that key are copies of one member.
+
+    Only the key columns are shuffled to find repeated keys. When there are
+    none (the usual case) the rows pass through untouched; when their keys
+    fit a checked broadcast, only the repeated rows are deduplicated; else
+    every row is.
+    """
+    repeated = (members.groupBy(*MEMBER_KEY).agg(F.count(F.lit(1)).alias("_copies"))
+                .where(F.col("_copies") > 1).select(*MEMBER_KEY))
+    if repeated.limit(1).count() == 0:
+        return members
+    if not fits_broadcast(repeated):
+        return members.dropDuplicates(MEMBER_KEY)
+    tagged = members.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))),
+                          MEMBER_KEY, "left")
+    single = tagged.where(F.col("_repeated").isNull()).drop("_repeated")
+    copies = tagged.where(F.col("_repeated")).drop("_repeated").dropDuplicates(MEMBER_KEY)
+    return single.unionByName(copies)
 
 
 def parse_members(members: DataFrame) -> DataFrame:
