@@ -50,11 +50,13 @@ class ParsedLoad:
         return rejected_members(self.members)
 
 
-def parse_load(members: DataFrame, offsets: tuple[int, int, int] = (0, 0, 0)) -> ParsedLoad:
+def parse_load(members: DataFrame, offsets: tuple[int, int, int] = (0, 0, 0),
+               order: list[str] | None = None) -> ParsedLoad:
     """Parse, validate and number the members; the result is checkpointed.
 
     ``offsets`` are the match, innings and ball ids already used, for loads
-    that append to earlier ones.
+    that append to earlier ones. ``order`` is the load order, by default
+    archive then member position; it must identify a member.
     """
     spark = members.sparkSession
     checkpoint_dir(spark)
@@ -69,10 +71,11 @@ def parse_load(members: DataFrame, offsets: tuple[int, int, int] = (0, 0, 0)) ->
     if deduplicated is not parsed:
         parsed = deduplicated.checkpoint(eager=True)
     docs = loadable_documents(parsed)
-    counts = docs.select(*MEMBER_KEY, F.lit(1).alias("one"),
+    order = order or MEMBER_KEY
+    counts = docs.select(*dict.fromkeys(MEMBER_KEY + order), F.lit(1).alias("one"),
                          innings_count(F.col("doc")).alias("n_innings"),
                          ball_count(F.col("doc")).alias("n_balls"))
-    ids = dense_positions(counts, MEMBER_KEY,
+    ids = dense_positions(counts, order,
                           {"match": "one", "inning": "n_innings", "ball": "n_balls"})
     match_off, inning_off, ball_off = offsets
     ids = ids.select(*MEMBER_KEY,

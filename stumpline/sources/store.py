@@ -13,7 +13,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 VERSIONS = "versions"
