@@ -49,7 +49,8 @@ def top_strike_rates(deliveries: DataFrame, innings: DataFrame, matches: DataFra
     """The k best strike rates of one season, ties broken by player name.
 
     The season filter reaches the matches scan; the resulting innings ids are
-    semi-joined to the balls before the players join.
+    semi-joined to the balls, which are reduced to one row per batter id
+    before the players join.
     """
     season_matches = matches.where(F.col("season") == F.lit(season)).select(
         F.col("id").alias("match_id"))
@@ -57,10 +58,12 @@ def top_strike_rates(deliveries: DataFrame, innings: DataFrame, matches: DataFra
         F.col("id").alias("inning_id"))
     balls = deliveries.select("inning_id", "batter_id", "runs_batter").join(
         season_innings, "inning_id", "left_semi")
-    named = balls.join(lookup_side(players.select("name", "registry")),
-                       F.col("batter_id") == F.col("registry"))
+    per_batter = (balls.groupBy("batter_id")
+                  .agg(F.sum("runs_batter").alias("runs"), F.count(F.lit(1)).alias("balls")))
+    named = per_batter.join(lookup_side(players.select("name", "registry")),
+                            F.col("batter_id") == F.col("registry"))
     rates = (named.groupBy(F.col("name").alias("player_name"))
-             .agg((F.sum("runs_batter") * F.lit(100.0) / F.count(F.lit(1))).alias("strike_rate")))
+             .agg((F.sum("runs") * F.lit(100.0) / F.sum("balls")).alias("strike_rate")))
     return rates.orderBy(F.desc("strike_rate"), "player_name").limit(k)
 
 

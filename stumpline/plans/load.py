@@ -26,7 +26,7 @@ from ..functions.columns import (element_or_empty, extras_member, int_or_zero, n
                                  text_or_empty)
 from ..operators.claims import accept_claims
 from ..operators.dense_ids import dense_positions
-from ..operators.joins import lookup_side
+from ..operators.joins import fits_broadcast
 from ..schemas import TABLE_DDL
 from ..session import checkpoint_dir, default_partitions, scratch_path
 from ..sources.documents import (MEMBER_KEY, ball_count, distinct_members, innings_ball_counts,
@@ -206,8 +206,14 @@ NAME_ROLES = [("batter_name", "batter_id", "batter"), ("bowler_name", "bowler_id
 
 def resolve_names(balls: DataFrame, accepted: DataFrame) -> DataFrame:
     """Add the five resolved ids: a name resolves to the player accepted with
-    that exact name in this document or an earlier one, else NULL."""
-    known = lookup_side(accepted.select("name", "registry", F.col("match_id").alias("_since")))
+    that exact name in this document or an earlier one, else NULL.
+
+    A player table within the broadcast bound is joined to the balls five
+    times without a shuffle; a larger one goes through per-match name maps.
+    """
+    if not fits_broadcast(accepted):
+        return resolve_names_by_match(balls, accepted)
+    known = F.broadcast(accepted.select("name", "registry", F.col("match_id").alias("_since")))
     out = balls
     for name_col, id_col, _ in NAME_ROLES:
         side = known.select(F.col("name").alias(f"_{id_col}_name"),
@@ -219,6 +225,27 @@ def resolve_names(balls: DataFrame, accepted: DataFrame) -> DataFrame:
     return out
 
 
+def resolve_names_by_match(balls: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Name resolution for a player table too large to broadcast.
+
+    The distinct names of each match (a few dozen) are resolved with one join
+    on name, gathered into one small map per match, and the map joins the
+    balls on match_id, so the ball rows cross a single shuffle keyed by match.
+    """
+    names = (balls.select("match_id", F.explode(F.array(*[F.col(c) for c, _, _ in NAME_ROLES]))
+                          .alias("name"))
+             .where(F.col("name").isNotNull()).distinct())
+    hits = (names.join(accepted.select("name", "registry", F.col("match_id").alias("_since")),
+                       "name")
+            .where(F.col("_since") <= F.col("match_id")))
+    per_match = hits.groupBy("match_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("name", "registry"))).alias("_ids"))
+    out = balls.join(per_match, "match_id", "left")
+    for name_col, id_col, _ in NAME_ROLES:
+        out = out.withColumn(id_col, F.try_element_at("_ids", F.col(name_col)))
+    return out.drop("_ids")
+
+
 def deliveries_table(resolved: DataFrame) -> DataFrame:
     return resolved.select(
         "id", "batter_id", "bowler_id", "non_striker_id", "over", "runs_batter", "wides",

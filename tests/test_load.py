@@ -205,3 +205,21 @@ def test_archive_load_counts_and_missing_input(spark, sf001, tmp_path):
     assert counts == {t: len(expected[t]) for t in ("players", "matches", "innings", "deliveries")}
     with pytest.raises(FileNotFoundError):
         load.archive_load(spark, str(tmp_path / "missing"), str(tmp_path / "wh2"))
+
+
+def test_name_maps_per_match_equal_broadcast_lookup(spark, sf001):
+    parsed = load.parse_load(read_members(spark, sf001))
+    accepted = load.accepted_players(parsed)
+    balls = load.ball_rows(parsed)
+    by_broadcast = load.deliveries_table(load.resolve_names(balls, accepted))
+    by_match = load.deliveries_table(load.resolve_names_by_match(balls, accepted))
+    assert _rows(by_broadcast) == _rows(by_match)
+
+
+def test_name_maps_on_golden_archive(spark):
+    parsed = load.parse_load(golden_members(spark))
+    accepted = load.accepted_players(parsed)
+    balls = load.ball_rows(parsed)
+    assert _rows(load.resolve_names(balls, accepted)) == \
+        _rows(load.resolve_names_by_match(balls, accepted).select(
+            *load.resolve_names(balls, accepted).columns))
