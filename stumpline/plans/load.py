@@ -50,19 +50,15 @@ class ParsedLoad:
         return rejected_members(self.members)
 
 
-def parse_load(members: DataFrame, offsets: tuple[int, int, int] = (0, 0, 0),
-               order: list[str] | None = None) -> ParsedLoad:
-    """Parse, validate and number the members; the result is checkpointed.
+def parse_distinct(members: DataFrame) -> DataFrame:
+    """Parsed, classified and deduplicated members, checkpointed.
 
-    ``offsets`` are the match, innings and ball ids already used, for loads
-    that append to earlier ones. ``order`` is the load order, by default
-    archive then member position; it must identify a member.
+    Parsing runs where the members were read; repeated members are found by
+    key on the checkpointed result, so bodies are not shuffled. Only an
+    input with fewer splits than task slots is spread out first.
     """
     spark = members.sparkSession
     checkpoint_dir(spark)
-    # Parsing runs where the members were read; repeated members are then
-    # found by key on the checkpointed result, so bodies are not shuffled.
-    # Only an input with fewer splits than task slots is spread out first.
     slots = spark.sparkContext.defaultParallelism
     if members.rdd.getNumPartitions() < slots:
         members = members.repartition(slots)
@@ -70,6 +66,19 @@ def parse_load(members: DataFrame, offsets: tuple[int, int, int] = (0, 0, 0),
     deduplicated = distinct_members(parsed)
     if deduplicated is not parsed:
         parsed = deduplicated.checkpoint(eager=True)
+    return parsed
+
+
+def parse_load(members: DataFrame, offsets: tuple[int, int, int] = (0, 0, 0),
+               order: list[str] | None = None) -> ParsedLoad:
+    """Parse, validate and number the members; the result is checkpointed.
+
+    ``offsets`` are the match, innings and ball ids already used, for loads
+    that append to earlier ones. ``order`` is the load order, by default
+    archive then member position; it must identify a member.
+    """
+    spark = members.sparkSession
+    parsed = parse_distinct(members)
     docs = loadable_documents(parsed)
     order = order or MEMBER_KEY
     counts = docs.select(*dict.fromkeys(MEMBER_KEY + order), F.lit(1).alias("one"),
@@ -336,12 +345,15 @@ def archive_load(spark: SparkSession, members_base: str, root: str) -> DataFrame
     return out
 
 
-def late_documents(load: ParsedLoad, days: int = 30) -> DataFrame:
-    """Loadable members that arrived more than ``days`` days after the match date."""
+def late_documents(parsed: DataFrame, days: int = 30) -> DataFrame:
+    """Loadable members that arrived more than ``days`` days after the match date.
+
+    ``parsed`` is the output of :func:`parse_distinct`; no ids are needed.
+    """
     date_text = F.get(F.col("doc.info.dates"), 0)
     valid = date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
     match_day = F.try_to_date(date_text, "yyyy-MM-dd")
-    dated = load.documents.where(valid).withColumn("_day", match_day).where(
+    dated = loadable_documents(parsed).where(valid).withColumn("_day", match_day).where(
         F.col("_day").isNotNull())
     micros_per_day = 86_400_000_000
     delay = F.floor((F.unix_micros("modified") - F.unix_date("_day") * F.lit(micros_per_day))
@@ -377,7 +389,7 @@ def run_load_deliveries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_validate_match_json(spark: SparkSession, base: str) -> DataFrame:
-    return parse_load(read_members(spark, base)).quarantine
+    return rejected_members(parse_distinct(read_members(spark, base)))
 
 
 def run_registry_claims(spark: SparkSession, base: str) -> DataFrame:
@@ -395,7 +407,7 @@ def run_unresolved_names(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_late_documents(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
-    return late_documents(parse_load(read_members(spark, base)), days)
+    return late_documents(parse_distinct(read_members(spark, base)), days)
 
 
 def run_archive_load(spark: SparkSession, base: str) -> DataFrame:

@@ -223,3 +223,27 @@ def test_name_maps_on_golden_archive(spark):
     assert _rows(load.resolve_names(balls, accepted)) == \
         _rows(load.resolve_names_by_match(balls, accepted).select(
             *load.resolve_names(balls, accepted).columns))
+
+
+def test_late_documents_match_python(spark, sf001):
+    from .sequential_load import classify
+    members = read_members(spark, sf001)
+    expected = []
+    for m in members.collect():
+        doc, reason = classify(m.member, m.body)
+        if reason:
+            continue
+        dates = (doc.get("info") or {}).get("dates") or []
+        text = dates[0] if dates else None
+        try:
+            day = dt.datetime.strptime(text, "%Y-%m-%d") if isinstance(text, str) \
+                and len(text) == 10 else None
+        except ValueError:
+            day = None
+        if day is None:
+            continue
+        delay = (m.modified - day).days
+        if delay > 30:
+            expected.append((m.archive, m.member_pos, m.member, text, m.modified, delay))
+    got = load.late_documents(load.parse_distinct(members), 30)
+    assert _rows(got) == sorted(expected)
