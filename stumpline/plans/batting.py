@@ -396,3 +396,32 @@ SELECT c.registry, p.name, c.matches, c.balls_faced, c.runs, c.balls_bowled, c.r
 FROM c JOIN player_rows p ON p.registry = c.registry
 WHERE c.balls_faced > 0 OR c.balls_bowled > 0
 """
+
+
+def batting_positions(deliveries: DataFrame) -> DataFrame:
+    """Batting order of each innings, from the first ball each batter was on.
+
+    A batter enters on the first ball (lowest id) that names them as striker
+    or non-striker; on a shared first ball the striker comes first. Also
+    gives the balls faced and runs of each batter in the innings. Windows
+    hold one innings' batters at a time.
+    """
+    seen = deliveries.select("inning_id", F.explode(F.array(
+        F.struct(F.col("batter_id").alias("pid"), F.col("id").alias("ball"), F.lit(0).alias("end"),
+                 F.lit(1).alias("faced"), F.col("runs_batter").alias("runs")),
+        F.struct(F.col("non_striker_id").alias("pid"), F.col("id").alias("ball"),
+                 F.lit(1).alias("end"), F.lit(0).alias("faced"),
+                 F.lit(None).cast("bigint").alias("runs")))).alias("s"))
+    per_batter = (seen.where(F.col("s.pid").isNotNull())
+                  .groupBy("inning_id", F.col("s.pid").alias("batter_id"))
+                  .agg(F.min(F.struct("s.ball", "s.end")).alias("_entry"),
+                       F.sum("s.faced").cast("bigint").alias("balls_faced"),
+                       F.sum("s.runs").cast("bigint").alias("runs")))
+    order = Window.partitionBy("inning_id").orderBy("_entry", "batter_id")
+    return per_batter.select(
+        "inning_id", F.row_number().over(order).cast("bigint").alias("position"), "batter_id",
+        F.col("_entry.ball").alias("first_ball_id"), "balls_faced", "runs")
+
+
+def run_batting_positions(spark: SparkSession, base: str) -> DataFrame:
+    return batting_positions(Warehouse(spark, base).deliveries)
