@@ -32,7 +32,7 @@ from ..session import checkpoint_dir, default_partitions, scratch_path
 from ..sources.documents import (MEMBER_KEY, ball_count, distinct_members, innings_ball_counts,
                                  innings_count, loadable_documents, over_ball_counts,
                                  parse_members, prefix_sums, rejected_members)
-from ..sources.store import TableStore, path_exists
+from ..sources.store import BatchLog, TableStore, path_exists
 from ..sources.tables import MEMBERS_FILE, TABLE_FILES, dataset_path, read_members
 
 QUARANTINE_FILE = "rejected_members"
@@ -369,6 +369,59 @@ def match_file(member: Column) -> Column:
     return F.element_at(F.split(member, "/"), -1)
 
 
+# Members appended in batches, numbered and claimed in arrival order.
+ARRIVAL_ORDER = ["modified", "archive", "member_pos"]
+
+LOADED_MEMBERS_DDL = ("match_id BIGINT, archive STRING, member_pos BIGINT, member STRING, "
+                      "modified TIMESTAMP, gender STRING, season STRING, winner STRING, "
+                      "innings BIGINT, balls BIGINT")
+PLAYERS_SEEN_DDL = "name STRING, registry STRING, match_id BIGINT, entry_pos BIGINT"
+
+
+def append_members(spark: SparkSession, log: BatchLog, batch: DataFrame, batch_id: int) -> None:
+    """Append one batch of members to the tables under ``log``, exactly once.
+
+    Ids continue after those of committed batches and follow arrival order
+    within the batch; players accepted earlier keep their names and ids, and
+    the batch's claims are accepted against them. Writes matches, innings,
+    deliveries, the quarantine and a summary row per loaded member, then
+    commits the batch with its counts.
+    """
+    if log.committed(batch_id):
+        return
+    match_off, inning_off, ball_off = log.totals_before(batch_id, 3)
+    parsed = parse_load(batch, offsets=(match_off, inning_off, ball_off), order=ARRIVAL_ORDER)
+    attempt = log.new_attempt()
+    earlier = log.read("players_seen", PLAYERS_SEEN_DDL).drop("batch")
+    claims = registry_claims(parsed)
+    fresh = (claims.join(earlier.select("name"), "name", "left_anti")
+             .join(earlier.select("registry"), "registry", "left_anti"))
+    new_players = accept_claims(fresh, "name", "registry", ["match_id", "entry_pos"])
+    new_players.write.parquet(log.attempt_path(batch_id, attempt, "players_seen"))
+    accepted = earlier.unionByName(
+        spark.read.parquet(log.attempt_path(batch_id, attempt, "players_seen")))
+    tables = {
+        "matches": matches_table(parsed),
+        "innings": innings_table(parsed),
+        "deliveries": deliveries_table(resolve_names(ball_rows(parsed), accepted)),
+    }
+    for name, df in tables.items():
+        df.write.parquet(log.attempt_path(batch_id, attempt, TABLE_FILES[name]))
+    parsed.quarantine.write.parquet(log.attempt_path(batch_id, attempt, QUARANTINE_FILE))
+    info = F.col("doc.info")
+    summary = parsed.documents.select(
+        "match_id", "archive", "member_pos", "member", "modified",
+        text_or_empty(info["gender"]).alias("gender"),
+        text_or_empty(info["season"]).alias("season"),
+        text_or_empty(info["outcome"]["winner"]).alias("winner"),
+        innings_count(F.col("doc")).alias("innings"),
+        ball_count(F.col("doc")).alias("balls"))
+    summary.write.parquet(log.attempt_path(batch_id, attempt, "loaded_members"))
+    totals = spark.read.parquet(log.attempt_path(batch_id, attempt, "loaded_members")).agg(
+        F.count(F.lit(1)), F.sum("innings"), F.sum("balls")).first()
+    log.commit(batch_id, attempt, [totals[0], totals[1] or 0, totals[2] or 0])
+
+
 # Jobs reading staged members under a base folder.
 
 def run_load_players(spark: SparkSession, base: str) -> DataFrame:

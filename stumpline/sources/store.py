@@ -103,6 +103,11 @@ class BatchLog:
             out.append((int(batch), attempt, [int(c) for c in counts]))
         return sorted(out)
 
+    def next_batch(self) -> int:
+        """The id after the last committed batch (0 for an empty log)."""
+        markers = self._markers()
+        return markers[-1][0] + 1 if markers else 0
+
     def committed(self, batch_id: int) -> bool:
         return any(b == batch_id for b, _, _ in self._markers())
 
