@@ -247,3 +247,23 @@ def test_late_documents_match_python(spark, sf001):
             expected.append((m.archive, m.member_pos, m.member, text, m.modified, delay))
     got = load.late_documents(load.parse_distinct(members), 30)
     assert _rows(got) == sorted(expected)
+
+
+def test_player_clashes_match_sequential(spark, sf001):
+    members_df = read_members(spark, sf001)
+    members = [r.asDict() for r in members_df.collect()]
+    expected_load = sequential_load(members)
+    accepted = dict(expected_load["players"])
+    by_id = {reg: name for name, reg in expected_load["players"]}
+    first = {}
+    for archive, pos, _, name, reg in expected_load["claims"]:
+        if reg is None or accepted.get(name) == reg:
+            continue
+        first.setdefault((name, reg), (archive.encode(), pos, archive))
+    expected = sorted((name, reg, loc[2], loc[1], name in accepted, reg in by_id,
+                       accepted.get(name), by_id.get(reg))
+                      for (name, reg), loc in first.items())
+    parsed = load.parse_load(members_df)
+    got = _rows(load.player_clashes(parsed, load.accepted_players(parsed)))
+    assert got == expected
+    assert all(r[4] or r[5] for r in got)
