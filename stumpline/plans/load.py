@@ -422,27 +422,49 @@ def append_members(spark: SparkSession, log: BatchLog, batch: DataFrame, batch_i
     log.commit(batch_id, attempt, [totals[0], totals[1] or 0, totals[2] or 0])
 
 
-# Jobs reading staged members under a base folder.
+def write_table(spark: SparkSession, df: DataFrame, root: str, dataset: str,
+                schema: str | None = None) -> DataFrame:
+    """Write one table as a new committed version under ``root`` and read it back."""
+    store = TableStore(spark, root)
+    version = store.new_version()
+    df.write.parquet(store.table_path(version, dataset))
+    store.commit(version)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(store.table_path(version, dataset))
+
+
+# Jobs reading staged members under a base folder; each writes its table
+# under the session's shared folder and returns what was written.
 
 def run_load_players(spark: SparkSession, base: str) -> DataFrame:
-    return players_table(accepted_players(parse_load(read_members(spark, base))))
+    players = players_table(accepted_players(parse_load(read_members(spark, base))))
+    return write_table(spark, players, scratch_path(spark, "players"), TABLE_FILES["players"],
+                       TABLE_DDL["players"])
 
 
 def run_load_matches(spark: SparkSession, base: str) -> DataFrame:
-    return matches_table(parse_load(read_members(spark, base)))
+    matches = matches_table(parse_load(read_members(spark, base)))
+    return write_table(spark, matches, scratch_path(spark, "matches"), TABLE_FILES["matches"],
+                       TABLE_DDL["matches"])
 
 
 def run_load_innings(spark: SparkSession, base: str) -> DataFrame:
-    return innings_table(parse_load(read_members(spark, base)))
+    innings = innings_table(parse_load(read_members(spark, base)))
+    return write_table(spark, innings, scratch_path(spark, "innings"), TABLE_FILES["innings"],
+                       TABLE_DDL["innings"])
 
 
 def run_load_deliveries(spark: SparkSession, base: str) -> DataFrame:
     load = parse_load(read_members(spark, base))
-    return deliveries_table(resolve_names(ball_rows(load), accepted_players(load)))
+    balls = deliveries_table(resolve_names(ball_rows(load), accepted_players(load)))
+    return write_table(spark, balls, scratch_path(spark, "deliveries"),
+                       TABLE_FILES["deliveries"], TABLE_DDL["deliveries"])
 
 
 def run_validate_match_json(spark: SparkSession, base: str) -> DataFrame:
-    return rejected_members(parse_distinct(read_members(spark, base)))
+    rejected = rejected_members(parse_distinct(read_members(spark, base)))
+    return write_table(spark, rejected, scratch_path(spark, "quarantine"), QUARANTINE_FILE,
+                       "archive STRING, member_pos BIGINT, member STRING, reason STRING")
 
 
 def run_registry_claims(spark: SparkSession, base: str) -> DataFrame:
