@@ -51,14 +51,19 @@ def parse_members(members: DataFrame) -> DataFrame:
     NULL).
     """
     body = F.col("body")
-    parsed = F.from_json(body, DOCUMENT_SCHEMA_WITH_CORRUPT,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    trimmed = F.trim(body)
+    is_json = F.coalesce(json_member(F.col("member")), F.lit(False))
+    # Bodies of other members are never parsed.
+    parsed = F.when(is_json, F.from_json(
+        body, DOCUMENT_SCHEMA_WITH_CORRUPT,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}))
+    # The parser stops after the first value, so text after the closing
+    # brace is caught by a match anchored at the end of the whole body.
+    ends_object = body.rlike(r"\}\s*$")
     with_doc = members.withColumn("_parsed", parsed)
     well_formed = (F.col("_parsed").isNotNull()
                    & F.col(f"_parsed.{CORRUPT_COLUMN}").isNull()
-                   & trimmed.startswith("{") & trimmed.endswith("}"))
-    reason = (F.when(~F.coalesce(json_member(F.col("member")), F.lit(False)), F.lit("not_json"))
+                   & ends_object)
+    reason = (F.when(~is_json, F.lit("not_json"))
               .when(~F.coalesce(well_formed, F.lit(False)), F.lit("malformed")))
     return (with_doc.withColumn("reason", reason)
             .withColumn("loadable", F.col("reason").isNull())

@@ -188,6 +188,9 @@ ODD_DOCS = [
                     ' "innings": [{"team": "T", "overs": [{"over": 0, "deliveries": [{"batter":'
                     ' "Q", "bowler": "P", "non_striker": "R", "runs": {"batter": 2, "total": 2}}]}]}]}'),
     ("h.json", '  {"info": {"player_of_match": ["Z"], "toss": {"decision": "field"}}}  '),
+    ("i.json", '\n{"info": {"gender": "female"}}\n\t '),
+    ("j.json", '{"info": {"gender": "male"}} and more'),
+    ("k.json", '"just text"'),
 ]
 
 
