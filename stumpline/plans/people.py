@@ -116,7 +116,8 @@ WITH o AS (SELECT id, umpire1 AS official, 'on_field' AS role FROM match_rows
            UNION ALL SELECT id, tv_umpire, 'tv' FROM match_rows
            UNION ALL SELECT id, reserve_umpire, 'reserve' FROM match_rows
            UNION ALL SELECT id, match_referee, 'referee' FROM match_rows),
-     per AS (SELECT id, official, bool_or(role = 'on_field') AS on_field, bool_or(role = 'tv') AS tv,
+     per AS (SELECT id, official, bool_or(role = 'on_field') AS on_field,
+                    bool_or(role = 'tv') AS tv,
                     bool_or(role = 'reserve') AS reserve, bool_or(role = 'referee') AS referee
              FROM o WHERE official IS NOT NULL AND official <> '' GROUP BY id, official)
 SELECT official, count(*) FILTER (WHERE on_field) AS on_field, count(*) FILTER (WHERE tv) AS tv,

@@ -214,7 +214,8 @@ def rated_matches(matches: DataFrame, innings: DataFrame) -> DataFrame:
     games = matches.where(F.col("date").isNotNull() & (F.col("date") != "")).select(
         F.col("id").alias("match_id"), "gender", "date", "winner")
     joined = games.join(pairs, "match_id")
-    return (joined.where((F.col("winner") == F.col("team_a")) | (F.col("winner") == F.col("team_b")))
+    decided = (F.col("winner") == F.col("team_a")) | (F.col("winner") == F.col("team_b"))
+    return (joined.where(decided)
             .select("gender", "date", "match_id", "team_a", "team_b", "winner"))
 
 

@@ -67,7 +67,8 @@ def parse_members(members: DataFrame) -> DataFrame:
               .when(~F.coalesce(well_formed, F.lit(False)), F.lit("malformed")))
     return (with_doc.withColumn("reason", reason)
             .withColumn("loadable", F.col("reason").isNull())
-            .withColumn("doc", F.when(F.col("loadable"), F.col("_parsed").dropFields(CORRUPT_COLUMN)))
+            .withColumn("doc", F.when(F.col("loadable"),
+                                      F.col("_parsed").dropFields(CORRUPT_COLUMN)))
             .drop("_parsed"))
 
 

@@ -24,7 +24,8 @@ class TableStore:
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(self.root).getFileSystem(hadoop_conf)
 
     def new_version(self) -> str:
         """A fresh, unused folder name for the next version."""
@@ -88,7 +89,8 @@ class BatchLog:
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(self.root).getFileSystem(hadoop_conf)
 
     def _markers(self) -> list[tuple[int, str, list[int]]]:
         folder = self._Path(f"{self.root}/{self.MARKERS}")

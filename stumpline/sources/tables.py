@@ -39,7 +39,8 @@ def canonical_table(name: str) -> str:
     try:
         return TABLE_ALIASES[name]
     except KeyError:
-        raise ValueError(f"unknown table {name!r}; expected one of {sorted(TABLE_ALIASES)}") from None
+        known = sorted(TABLE_ALIASES)
+        raise ValueError(f"unknown table {name!r}; expected one of {known}") from None
 
 
 def read_table(spark: SparkSession, base: str, table: str) -> DataFrame:
