@@ -1,4 +1,4 @@
-"""ZIP archives to member rows: archive, member_pos, member, modified, body.
+"""ZIP archives and loose files to member rows: archive, member_pos, member, modified, body.
 
 Spark reads each archive as one binary row (``binaryFile``); a task opens it
 with ``zipfile`` and yields its members in archive order, in small Arrow
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..schemas import MEMBER_SCHEMA
 from ..session import default_partitions
@@ -70,3 +71,22 @@ def stage_archives(spark: SparkSession, path: str, out_base: str) -> str:
     target = f"{out_base.rstrip('/')}/match_json.parquet"
     read_archives(spark, path).write.parquet(target)
     return target
+
+
+def read_loose_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
+    """Member rows for loose document files under ``path``, one per file.
+
+    Each file is its own archive entry: ``archive`` is the file's full path
+    and ``member_pos`` is 0, so load order is file path order. ``member`` is
+    the file name, and files whose name does not end in ``.json`` go to the
+    quarantine like any other member. Files are read whole, in parallel, by
+    Spark's text source.
+    """
+    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", glob).text(path)
+             .select(F.col("_metadata.file_path").alias("archive"),
+                     F.col("_metadata.file_name").alias("member"),
+                     F.col("_metadata.file_modification_time").alias("modified"),
+                     F.col("value").alias("body")))
+    return files.select("archive", F.lit(0).cast("bigint").alias("member_pos"), "member",
+                        "modified", "body")

@@ -28,3 +28,21 @@ def test_zip_members_in_archive_order(spark, tmp_path):
         a = sorted(tuple(r) for r in getattr(from_zip, table).collect())
         b = sorted(tuple(r) for r in getattr(from_rows, table).collect())
         assert a == b, table
+
+
+def test_loose_files_load_like_members(spark, tmp_path):
+    from stumpline.sources.archives import read_loose_files
+    folder = tmp_path / "loose"
+    (folder / "sub").mkdir(parents=True)
+    docs = {"a30.json": GOLDEN[1][1], "b10.json": GOLDEN[2][1], "sub/c20.json": GOLDEN[3][1],
+            "notes.txt": "not a match"}
+    for name, body in docs.items():
+        (folder / name).write_text(body if isinstance(body, str) else json.dumps(body))
+    members = read_loose_files(spark, str(folder))
+    assert members.count() == 4
+    tables = load.build_tables(members)
+    rejected = [r.member for r in tables.quarantine.collect()]
+    assert rejected == ["notes.txt"]
+    matches = sorted((r.id, r.winner) for r in tables.matches.collect())
+    assert matches == [(1, "Avalon"), (2, "Borea"), (3, "")]
+    assert tables.deliveries.count() == 12
