@@ -425,3 +425,38 @@ def batting_positions(deliveries: DataFrame) -> DataFrame:
 
 def run_batting_positions(spark: SparkSession, base: str) -> DataFrame:
     return batting_positions(Warehouse(spark, base).deliveries)
+
+
+def partnership_records(deliveries: DataFrame, innings: DataFrame,
+                        matches: DataFrame) -> DataFrame:
+    """The best stand for each wicket number in each season.
+
+    A stand's wicket number is one more than the wickets that fell in its
+    innings before its first ball. The best stand has the most runs, then the
+    fewest balls, then the earliest innings and ball. It is picked with a max
+    over a struct, an aggregate combined map-side, so a busy season is never
+    gathered in one task.
+    """
+    stands = partnerships(deliveries)
+    before = (Window.partitionBy("inning_id").orderBy("id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    fallen = deliveries.select(
+        "inning_id", F.col("id").alias("first_ball_id"),
+        F.coalesce(F.sum(F.when(F.col("wicket"), 1).otherwise(0)).over(before), F.lit(0))
+        .alias("wickets_before"))
+    seasons = innings.select(F.col("id").alias("inning_id"), F.col("match_id").alias("_m")).join(
+        matches.select(F.col("id").alias("_m"), "season"), "_m")
+    ranked = (stands.join(fallen, ["inning_id", "first_ball_id"])
+              .join(seasons, "inning_id")
+              .withColumn("wicket_no", (F.col("wickets_before") + 1).cast("bigint")))
+    best = ranked.groupBy("season", "wicket_no").agg(F.max(F.struct(
+        F.coalesce("runs", F.lit(-1)).alias("_runs"), (-F.col("balls")).alias("_balls"),
+        (-F.col("inning_id")).alias("_inning"), (-F.col("first_ball_id")).alias("_ball"),
+        "inning_id", "first_ball_id", "player_a", "player_b", "runs", "balls")).alias("b"))
+    return best.select("season", "wicket_no", "b.inning_id", "b.first_ball_id", "b.player_a",
+                       "b.player_b", "b.runs", "b.balls")
+
+
+def run_partnership_records(spark: SparkSession, base: str) -> DataFrame:
+    w = Warehouse(spark, base)
+    return partnership_records(w.deliveries, w.innings, w.matches)

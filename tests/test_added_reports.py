@@ -75,3 +75,39 @@ def test_bowling_spells_match_python(spark, odd):
                              sum(s[2] for s in stats)))
     got = sorted(tuple(r) for r in bowling.run_bowling_spells(spark, odd).collect())
     assert got == sorted(expected)
+
+
+def test_partnership_records_match_python(spark, sf001):
+    con = duck(sf001)
+    balls = con.execute("SELECT id, inning_id, batter_id, non_striker_id, runs_total, wicket "
+                        "FROM delivery_rows ORDER BY inning_id, id").fetchall()
+    season_of = dict(con.execute(
+        "SELECT i.id, m.season FROM innings_rows i JOIN match_rows m ON m.id = i.match_id"
+    ).fetchall())
+    stands, prev, wickets = [], {}, {}
+    for bid, inn, bat, non, runs, wicket in balls:
+        pair = (None if bat is None or non is None else min(bat, non),
+                non if bat is None else bat if non is None else max(bat, non))
+        last = prev.get(inn)
+        if last is None or last["pair"] != pair:
+            last = {"inn": inn, "first": bid, "pair": pair, "runs": None, "balls": 0,
+                    "before": wickets.get(inn, 0)}
+            stands.append(last)
+            prev[inn] = last
+        last["balls"] += 1
+        if runs is not None:
+            last["runs"] = (last["runs"] or 0) + runs
+        if wicket:
+            wickets[inn] = wickets.get(inn, 0) + 1
+    best = {}
+    for s in stands:
+        if s["inn"] not in season_of:
+            continue
+        key = (season_of[s["inn"]], s["before"] + 1)
+        rank = (s["runs"] if s["runs"] is not None else -1, -s["balls"], -s["inn"], -s["first"])
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, s)
+    expected = sorted((k[0], k[1], s["inn"], s["first"], s["pair"][0], s["pair"][1], s["runs"],
+                       s["balls"]) for k, (_, s) in best.items())
+    got = sorted(tuple(r) for r in batting.run_partnership_records(spark, sf001).collect())
+    assert got == expected
