@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import runs_conceded
+from ..session import checkpoint_dir
 from ..sources.tables import Warehouse
 
 # HLL register count 2^14: relative standard error about 0.8%.
@@ -60,6 +61,7 @@ def approx_heavy_matchups(deliveries: DataFrame, share: float = 0.001) -> DataFr
     the (much smaller) pair table, then pairs at or above the share are kept.
     The weights are exact, so they are within any error bound on estimates.
     """
+    checkpoint_dir(deliveries.sparkSession)
     known = deliveries.where(F.col("batter_id").isNotNull() & F.col("bowler_id").isNotNull())
     pairs = (known.groupBy(F.col("batter_id").alias("src"), F.col("bowler_id").alias("dst"))
              .agg(F.count(F.lit(1)).alias("weight"))
@@ -79,6 +81,4 @@ def run_approx_over_runs_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_approx_heavy_matchups(spark: SparkSession, base: str) -> DataFrame:
-    from ..session import checkpoint_dir
-    checkpoint_dir(spark)
     return approx_heavy_matchups(Warehouse(spark, base).deliveries)
