@@ -12,7 +12,9 @@ Stages, all as Spark plans:
    no shuffle of their own;
 4. registry claims are deduplicated on both name and id in arrival order;
 5. names on balls resolve against players accepted in the same or an earlier
-   document, with a broadcast join when the player table is small enough.
+   document, with a broadcast join when the player table is within a checked
+   bound and through small per-match name maps otherwise;
+6. the tables are written as a new version and committed together.
 """
 
 from __future__ import annotations
