@@ -185,7 +185,7 @@ def ball_rows(load: ParsedLoad) -> DataFrame:
         F.posexplode(F.col("ov.deliveries")).alias("bpos", "d"))
     d = F.col("d")
     first_wicket = F.get(d["wickets"], 0)
-    has_wicket = F.coalesce(F.size(d["wickets"]) > 0, F.lit(False))
+    has_wicket = F.coalesce(d["wickets"].isNotNull() & (F.size(d["wickets"]) > 0), F.lit(False))
     wides = extras_member(d["extras"], "wides")
     no_balls = extras_member(d["extras"], "noballs")
     byes = extras_member(d["extras"], "byes")

@@ -82,7 +82,8 @@ def loadable_documents(parsed: DataFrame) -> DataFrame:
 
 
 def _size_or_zero(arr: Column) -> Column:
-    return F.coalesce(F.size(arr), F.lit(0))
+    """Length of a list, 0 when it is NULL (whatever the session's size-of-NULL setting)."""
+    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
 
 
 def _sum_ints(arr: Column) -> Column:
