@@ -107,3 +107,53 @@ SELECT d.inning_id, min(d.match_id) AS match_id, i.team, CAST(sum(d.runs_total)
 FROM delivery_rows d LEFT JOIN innings_rows i ON i.id = d.inning_id
 WHERE d.over < 6 GROUP BY d.inning_id, i.team
 """
+
+
+def team_batting_by_phase(deliveries: DataFrame, innings: DataFrame,
+                          matches: DataFrame) -> DataFrame:
+    """Runs, wickets and run rate of each batting team per season and innings phase.
+
+    Phases of a twenty-over innings: powerplay (overs 0-5), middle (6-14) and
+    death (15 and later). Balls are summed per (innings, phase) before they
+    meet the innings and matches tables. run_rate is runs per six legal balls.
+    """
+    phase = (F.when(F.col("over") < 6, F.lit("powerplay"))
+             .when(F.col("over") < 15, F.lit("middle"))
+             .when(F.col("over") >= 15, F.lit("death")))
+    per_innings = (deliveries.where(F.col("over").isNotNull())
+                   .groupBy("inning_id", phase.alias("phase"))
+                   .agg(F.sum("runs_total").alias("runs"),
+                        count_if(F.col("wicket")).alias("wickets"),
+                        count_if(is_legal_ball()).alias("legal_balls")))
+    teams = innings.select(F.col("id").alias("inning_id"), "team",
+                           F.col("match_id").alias("_m")).join(
+        matches.select(F.col("id").alias("_m"), "season"), "_m")
+    totals = (per_innings.join(teams, "inning_id")
+              .groupBy("season", "team", "phase")
+              .agg(F.count(F.lit(1)).alias("innings"),
+                   F.sum("runs").cast("bigint").alias("runs"),
+                   F.sum("wickets").cast("bigint").alias("wickets"),
+                   F.sum("legal_balls").cast("bigint").alias("legal_balls")))
+    return totals.withColumn(
+        "run_rate", F.when(F.col("legal_balls") > 0,
+                           F.col("runs") * F.lit(6.0) / F.col("legal_balls")))
+
+
+def run_team_batting_by_phase(spark: SparkSession, base: str) -> DataFrame:
+    w = Warehouse(spark, base)
+    return team_batting_by_phase(w.deliveries, w.innings, w.matches)
+
+
+TEAM_BATTING_BY_PHASE_SQL = """
+WITH p AS (SELECT inning_id,
+                  CASE WHEN over < 6 THEN 'powerplay' WHEN over < 15 THEN 'middle'
+                       ELSE 'death' END AS phase,
+                  sum(runs_total) AS runs, count(*) FILTER (WHERE wicket) AS wickets,
+                  count(*) FILTER (WHERE wides = 0 AND no_balls = 0) AS legal_balls
+           FROM delivery_rows WHERE over IS NOT NULL GROUP BY 1, 2)
+SELECT m.season, i.team, p.phase, count(*) AS innings, CAST(sum(p.runs) AS BIGINT) AS runs,
+       CAST(sum(p.wickets) AS BIGINT) AS wickets, CAST(sum(p.legal_balls) AS BIGINT) AS legal_balls,
+       CASE WHEN sum(p.legal_balls) > 0 THEN sum(p.runs) * 6.0 / sum(p.legal_balls) END AS run_rate
+FROM p JOIN innings_rows i ON i.id = p.inning_id JOIN match_rows m ON m.id = i.match_id
+GROUP BY 1, 2, 3
+"""
