@@ -63,34 +63,37 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     raise NotConverged(f"PageRank did not reach tolerance {tol} in {max_iter} iterations")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 100_000,
-                         steps_per_batch: int = STEPS_PER_BATCH) -> DataFrame:
-    """Smallest vertex id of each vertex's component, by min-label propagation.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest vertex id of each linked vertex's component, as (id, label).
 
-    ``edges`` has ``src`` and ``dst`` and is taken as undirected. Each step
-    takes the smallest label among a vertex and its neighbours (self-links
-    keep the own label in the same aggregate). Labels only shrink, so a batch
-    that changes nothing has reached the fixed point; the number of steps is
-    the largest component diameter.
+    ``edges`` has ``src`` and ``dst`` and is taken as undirected; a vertex
+    without edges to others is not listed. Each round links every vertex's
+    larger neighbours, then its smaller ones, to the smallest vertex around it
+    (alternating large and small stars). Distances shrink by half or more, so
+    long chains settle in a logarithmic number of rounds, and no vertex ever
+    gathers its neighbours in one place.
     """
-    checkpoint_dir(vertices.sparkSession)
-    ids = vertices.select("id").distinct()
-    links = (edges.select("src", "dst")
-             .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-             .union(ids.select(F.col("id").alias("src"), F.col("id").alias("dst")))
-             .distinct()
-             .checkpoint(eager=True))
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    done = 0
-    while done < max_iter:
-        start = labels
-        for _ in range(steps_per_batch):
-            labels = (links.join(labels.withColumnRenamed("id", "src"), "src")
-                      .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label")))
-        labels = labels.checkpoint(eager=True)
-        done += steps_per_batch
-        changed = (labels.join(start.withColumnRenamed("label", "_start"), "id")
-                   .where(F.col("label") != F.col("_start")).limit(1).count())
-        if changed == 0:
-            return labels
-    raise NotConverged(f"components did not settle in {max_iter} steps")
+    checkpoint_dir(edges.sparkSession)
+    links = (edges.where("src != dst")
+             .select(F.greatest("src", "dst").alias("id"), F.least("src", "dst").alias("label"))
+             .distinct().checkpoint())
+    before = None
+    while (state := _edge_state(links)) != before:
+        before = state
+        both = links.union(links.select("label", "id"))
+        smallest = both.groupBy("id").agg(F.min(F.least("id", "label")).alias("root"))
+        large = (both.where("label > id").join(smallest, "id")
+                 .select(F.col("label").alias("id"), F.col("root").alias("label")).distinct())
+        smallest = large.groupBy("id").agg(F.min("label").alias("root"))
+        small = large.join(smallest, "id")
+        links = (small.where("label != root").select(F.col("label").alias("id"), "root")
+                 .union(smallest.select("id", "root")).distinct()
+                 .withColumnRenamed("root", "label").checkpoint())
+    return links
+
+
+def _edge_state(links: DataFrame) -> tuple:
+    """A count and an order-free checksum, equal only when no link has changed."""
+    hashed = F.xxhash64("id", "label")
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.shiftright(hashed, 24)),
+                           F.bit_xor(hashed)).first())

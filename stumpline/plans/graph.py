@@ -49,7 +49,8 @@ def player_components(deliveries: DataFrame) -> DataFrame:
     """Connected groups of players who faced each other, with each group's size."""
     edges = matchup_edges(deliveries)
     vertices = matchup_vertices(deliveries).select("id")
-    labels = connected_components(vertices, edges)
+    labels = (vertices.join(connected_components(edges), "id", "left")
+              .withColumn("label", F.coalesce("label", "id")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "id", F.col("label").alias("component"), "component_size")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -32,20 +33,22 @@ def build_session(master: str | None = None, app_name: str = "stumpline",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a private one only if unset.
+    """The folder for checkpoints and work tables, which all executors must share.
 
-    On a cluster the folder comes from ``spark.checkpoint.dir`` and must be on
-    shared storage. Local sessions without the setting get a fresh folder.
+    It comes from ``spark.checkpoint.dir``. Only a session that runs in one
+    process may do without the setting; it gets a new temporary folder.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_KEY, None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="stumpline-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
+        configured = tempfile.mkdtemp(prefix="stumpline-")
+    context.setCheckpointDir(configured)
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
