@@ -8,12 +8,17 @@ word rule the operators state.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import scratch_path
 
+FILTER_BITS = 1 << 24
+
 # Bytes of words: digits, lower-case letters and everything beyond ASCII.
 # Capital letters become lower-case, all other bytes a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128
@@ -39,3 +44,41 @@ def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The texts of a batch as UTF-8 bytes, NULL as empty."""
     values = batch.column(batch.schema.get_field_index(column)).cast(pa.binary())
     return [v or b"" for v in values.to_pylist()]
+
+
+def filter_place(key: Column) -> Column:
+    """A key's bit in the filters of :func:`key_filter`."""
+    return F.pmod(key, F.lit(FILTER_BITS))
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit set for the place of each key in the one column of ``keys``.
+
+    The filter takes two megabytes whatever the number of keys, so it can go to
+    every worker. A clear bit proves that a key is not among them; a set bit
+    must be followed by an exact join.
+    """
+    # Spark's bitmaps count from one, 32768 to a part.
+    rows = (keys.select((filter_place(F.col(keys.columns[0])) + 1).alias("place"))
+            .groupBy(F.bitmap_bucket_number("place").alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+            .where("part IS NOT NULL").collect())
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in rows:
+        bits[(row["part"] - 1) * 4096:][:4096] = np.frombuffer(bytes(row["bits"]), np.uint8)
+    return bits
+
+
+def rows_by_filter(rows: DataFrame, key: str, bits: np.ndarray, among: bool) -> DataFrame:
+    """Rows whose key may be in the filter (``among``), or surely is not; NULL never is."""
+    sent = rows.sparkSession.sparkContext.broadcast(bits)
+    placed = rows.select("*", F.coalesce(filter_place(F.col(key)), F.lit(-1)).alias("_place"))
+
+    def choose(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            place = batch.column(batch.num_columns - 1).to_numpy()
+            found = (sent.value[place >> 3] >> (place & 7) & 1).astype(bool) & (place >= 0)
+            kept = batch.select(range(batch.num_columns - 1))
+            yield kept.filter(pa.array(found == among))
+
+    return placed.mapInArrow(choose, rows.schema)

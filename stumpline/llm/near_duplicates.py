@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .common import read_table, text_bytes, work_table
+from .common import key_filter, read_table, rows_by_filter, text_bytes, work_table
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 85
@@ -214,8 +214,10 @@ def full_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
                     [batch.column("id").slice(start, 500), pa.array(sets, pa.binary())],
                     names=["id", "shingles"])
 
-    return (documents.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
-            .mapInArrow(set_batches, "id bigint, shingles binary"))
+    texts = documents.select(F.col("doc_id").alias("id"), "text")
+    # The filter drops most texts where they are read, so few sets reach the join.
+    likely = rows_by_filter(texts, "id", key_filter(ids), among=True)
+    return likely.mapInArrow(set_batches, "id bigint, shingles binary").join(ids, "id", "left_semi")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -240,9 +242,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each component, the one with the smallest id; all columns are kept."""
-    repeats = near_duplicates(documents).where("doc_id != component_id").select(
-        F.col("doc_id").alias("_repeat"))
-    return documents.join(repeats, documents["doc_id"] == F.col("_repeat"), "left_anti")
+    repeats = work_table(near_duplicates(documents).where("doc_id != component_id").select(
+        F.col("doc_id").alias("_repeat")), "repeats")
+    bits = key_filter(repeats)
+    doubtful = rows_by_filter(documents, "doc_id", bits, among=True)
+    return rows_by_filter(documents, "doc_id", bits, among=False).union(
+        doubtful.join(repeats, doubtful["doc_id"] == F.col("_repeat"), "left_anti"))
 
 
 def run_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

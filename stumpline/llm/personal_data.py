@@ -30,13 +30,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_table, text_bytes, work_table
+from .common import FILTER_BITS, key_filter, read_table, text_bytes, work_table
 
 KINDS = ("email", "ip", "card", "phone")
 DISCLOSURE = 0.9
 MIN_DOCUMENTS = 3
 NEAR_WORDS = 8
-FILTER_BITS = 1 << 24
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -149,23 +148,9 @@ def find_base(documents: DataFrame) -> DataFrame:
         find_batches, f"doc_id bigint, base array<{_SPAN}>, near array<{_CONTEXT}>")
 
 
-def _term_filter(terms: DataFrame) -> np.ndarray:
-    """A bit for each term's place among ``FILTER_BITS``; two megabytes at any number of terms."""
-    place = F.pmod("term", F.lit(FILTER_BITS))
-    rows = (terms.select(place.alias("place"))
-            .groupBy(F.bitmap_bucket_number("place").alias("part"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
-    bits = np.zeros(FILTER_BITS // 8 + 8192, np.uint8)
-    for row in rows:
-        part = np.frombuffer(bytes(row["bits"]), np.uint8)
-        # Part n holds the places after 32768 * (n - 1), counted from one.
-        bits[(row["part"] - 1) * 4096:][:len(part)] |= part
-    return bits
-
-
 def count_documents(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """In how many documents each of ``terms`` occurs, over the whole corpus."""
-    sent = documents.sparkSession.sparkContext.broadcast(_term_filter(terms))
+    sent = documents.sparkSession.sparkContext.broadcast(key_filter(terms))
 
     def count_batches(batches: Iterator[pa.RecordBatch]):
         bits = sent.value
@@ -175,7 +160,7 @@ def count_documents(documents: DataFrame, terms: DataFrame) -> DataFrame:
 
             def __missing__(self, word):
                 key = term_key(word)
-                place = key % FILTER_BITS - 1
+                place = key % FILTER_BITS
                 self[word] = key = key if bits[place >> 3] >> (place & 7) & 1 else None
                 return key
 

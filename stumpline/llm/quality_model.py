@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_table, text_bytes, work_table
+from .common import key_filter, read_table, rows_by_filter, text_bytes, work_table
 
 ORDER = 4
 SYMBOL_BITS = 6
@@ -109,7 +109,9 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
 
 def train(documents: DataFrame, trusted: DataFrame) -> np.ndarray | None:
     """The model of the documents whose ids are in ``trusted``; None if they have no text."""
-    counted = count_ngrams(documents.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
+    likely = rows_by_filter(documents.select("doc_id", "text"), "doc_id", key_filter(trusted),
+                            among=True)
+    counted = count_ngrams(likely.join(trusted, "doc_id", "left_semi"))
     rows = counted.toArrow()
     if not rows.num_rows:
         return None

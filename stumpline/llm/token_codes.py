@@ -36,10 +36,10 @@ from ..session import scratch_path
 from .common import read_table, text_bytes
 
 END_ID = 1
-SEGMENT_TOKENS = 1 << 18
+SEGMENT_TOKENS = 1 << 16
 BLOCK_BITS = 512
 # Words a worker remembers with their ids before it starts afresh.
-MEMORY_WORDS = 2_000_000
+MEMORY_WORDS = 1_000_000
 
 SEGMENTS_DDL = ("shard int, shard_start bigint, n_tokens bigint, doc_ids array<bigint>, "
                 "doc_ends array<bigint>, codes binary")
@@ -110,51 +110,65 @@ class PackedIds:
 
 # ---- encoding ------------------------------------------------------------
 
-class WordEncoder:
+def _byte_symbols() -> dict[int, str]:
+    """The characters that byte-level tokenizers write for bytes, for ``str.translate``.
+
+    Visible Latin-1 characters stand for themselves, the other bytes in turn
+    for the characters from 256 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+class WordEncoder(dict):
     """Encodes texts word by word and remembers the ids of every word met.
 
     The tokenizer treats white space as a separator only, so the ids of a text
     are those of its words in turn. Words repeat far more often than texts do.
+    As a dictionary it holds a number for each word, given out on first sight.
     """
 
-    _PLAIN = re.compile(rb"([a-z]*)([.,;:!?]*)")
+    # Lower-case Latin letters, then marks: two pieces that need no normalising.
+    _PLAIN = re.compile("([a-z\u00df-\u00f6\u00f8-\u00ff]*)([.,;:!?]*)")
+    _SYMBOLS = _byte_symbols()
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.forget()
 
     def forget(self) -> None:
-        self.index: dict[bytes, int] = {}
+        self.clear()
         self.new: list[list[int]] = []
         self.flat = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
 
     def word_ids(self, word: bytes) -> list[int]:
-        plain = self._PLAIN.fullmatch(word)
+        text = word.decode()
+        plain = self._PLAIN.fullmatch(text)
         if plain:
-            # Letters and marks are separate pieces that need no normalising.
-            return [token.id for piece in plain.groups() if piece
-                    for token in self.tokenizer.model.tokenize(piece.decode())]
-        return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-
-    def _number(self, word: bytes) -> int:
-        number = self.index.get(word)
-        if number is None:
-            number = self.index[word] = len(self.index)
-            self.new.append(self.word_ids(word))
+            tokenize = self.tokenizer.model.tokenize
+            return [token.id for piece in plain.groups() if piece for token in tokenize(
+                piece.encode().decode("latin-1").translate(self._SYMBOLS))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        self.new.append(self.word_ids(word))
         return number
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
-        if len(self.index) > MEMORY_WORDS:
+        if len(self) > MEMORY_WORDS:
             self.forget()
         # A special token's name is case-sensitive, so texts with one stay as they are.
         words = [(t if b"<|" in t else t.lower()).split() for t in texts]
         n_words = np.fromiter(map(len, words), np.int64, len(words))
-        numbers = np.fromiter(map(self._number, chain.from_iterable(words)), np.int64,
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64,
                               int(n_words.sum()))
         if self.new:
             lengths = np.fromiter(map(len, self.new), np.int64, len(self.new))
