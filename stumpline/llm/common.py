@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: table access, work tables and word splitting.
+"""Helpers shared by the text operators: table access, key filters and word splitting.
 
 Texts reach Python workers as Arrow batches and are handled as UTF-8 bytes:
 ``bytes.split`` and ``bytes.lower`` touch ASCII only, which is exactly the
@@ -7,7 +7,6 @@ word rule the operators state.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,8 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
-
 FILTER_BITS = 1 << 24
 
 # Bytes of words: digits, lower-case letters and everything beyond ASCII.
@@ -29,17 +26,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def work_table(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet in the shared work folder and read back.
-
-    This cuts the lineage: a lost executor costs a reread, never a rerun. Later
-    plans also know the table's real size and read only the columns they use.
-    """
-    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex[:12]}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The texts of a batch as UTF-8 bytes, NULL as empty."""
     values = batch.column(batch.schema.get_field_index(column)).cast(pa.binary())

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import work_table
+from ..session import work_table
 
 RECORDS_PER_FILE = 100
 RANGE_BYTES = 32 * 1024

@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import read_table, work_table
+from ..session import work_table
+from .common import read_table
 
 MAX_REPEATS = 3
 WEIGHT_CYCLE = (5, 2, 1)

@@ -35,7 +35,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .common import key_filter, read_table, rows_by_filter, text_bytes, work_table
+from ..session import work_table
+from .common import key_filter, read_table, rows_by_filter, text_bytes
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 85

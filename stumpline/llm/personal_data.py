@@ -30,7 +30,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import FILTER_BITS, key_filter, read_table, text_bytes, work_table
+from ..session import work_table
+from .common import FILTER_BITS, key_filter, read_table, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
 DISCLOSURE = 0.9

@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import key_filter, read_table, rows_by_filter, text_bytes, work_table
+from ..session import work_table
+from .common import key_filter, read_table, rows_by_filter, text_bytes
 
 ORDER = 4
 SYMBOL_BITS = 6
