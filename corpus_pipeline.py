@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.llm import decontamination, mixing, near_duplicates, token_codes, toxicity
-from stumpline.llm.common import read_table, work_table
+from stumpline.llm.common import read_table
+from stumpline.session import work_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

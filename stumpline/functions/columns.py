@@ -74,7 +74,7 @@ def is_bowler_wicket() -> Column:
 
 def count_if(cond: Column) -> Column:
     """Number of rows where ``cond`` holds (NULL counts as false)."""
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+    return F.count_if(cond)
 
 
 def economy(runs: Column, legal_balls: Column) -> Column:

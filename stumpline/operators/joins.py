@@ -1,26 +1,10 @@
-"""Joins against a side whose size is checked before it is broadcast."""
+"""Lookup tables for joins. Joins carry no hints: Spark broadcasts a side by its size in bytes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a lookup side (players, a handful of ids) is broadcast.
-# A players row is two short strings, so this bound keeps the broadcast far
-# below executor memory; larger sides fall back to a shuffle join, where AQE
-# splits skewed keys.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counts at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def lookup_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when its size is within the bound, else as is."""
-    return F.broadcast(df) if fits_broadcast(df, limit) else df
-
 
 def names_by_id(players: DataFrame) -> DataFrame:
     """One name per registry id (the smallest, should two names share an id)."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import count_if, is_bowler_wicket, runs_conceded
-from ..operators.joins import lookup_side, names_by_id
+from ..operators.joins import names_by_id
 from ..sources.tables import Warehouse
 
 
@@ -60,7 +60,7 @@ def top_strike_rates(deliveries: DataFrame, innings: DataFrame, matches: DataFra
         season_innings, "inning_id", "left_semi")
     per_batter = (balls.groupBy("batter_id")
                   .agg(F.sum("runs_batter").alias("runs"), F.count(F.lit(1)).alias("balls")))
-    named = per_batter.join(lookup_side(players.select("name", "registry")),
+    named = per_batter.join(players.select("name", "registry"),
                             F.col("batter_id") == F.col("registry"))
     rates = (named.groupBy(F.col("name").alias("player_name"))
              .agg((F.sum("runs") * F.lit(100.0) / F.sum("balls")).alias("strike_rate")))
@@ -80,7 +80,7 @@ def strike_rates_by_season(deliveries: DataFrame, innings: DataFrame, matches: D
                              F.col("match_id").alias("_mid")).join(
         matches.select(F.col("id").alias("_mid"), "season"), "_mid")
     joined = per_innings.join(seasons, "inning_id").join(
-        lookup_side(players.select("name", "registry")),
+        players.select("name", "registry"),
         F.col("batter_id") == F.col("registry"))
     return (joined.groupBy("season", F.col("name").alias("player_name"))
             .agg(F.sum("balls").cast("bigint").alias("total_balls"),
@@ -96,7 +96,7 @@ def season_batting_leaders(deliveries: DataFrame, matches: DataFrame, players: D
                  .agg(F.count(F.lit(1)).alias("balls"), F.sum("runs_batter").alias("runs")))
     joined = per_match.join(matches.select(F.col("id").alias("match_id"), "season", "gender"),
                             "match_id").join(
-        lookup_side(players.select("name", "registry")),
+        players.select("name", "registry"),
         F.col("batter_id") == F.col("registry"))
     totals = (joined.groupBy("season", "gender", F.col("name").alias("player_name"))
               .agg(F.sum("runs").cast("bigint").alias("runs"),
@@ -125,7 +125,7 @@ def head_to_head(deliveries: DataFrame, players: DataFrame, bowler: str) -> Data
     per_batter = (balls.groupBy("batter_id")
                   .agg(F.count(F.lit(1)).alias("deliveries"),
                        F.sum("runs_batter").alias("total_runs")))
-    named = per_batter.join(lookup_side(players.select("name", "registry")),
+    named = per_batter.join(players.select("name", "registry"),
                             F.col("batter_id") == F.col("registry"))
     return named.select(
         "name", "deliveries", "total_runs",
@@ -141,7 +141,7 @@ def all_head_to_head(deliveries: DataFrame, players: DataFrame) -> DataFrame:
                   F.sum("runs_batter").alias("total_runs"),
                   count_if(F.col("wicket") & (F.col("player_out") == F.col("batter_id")))
                   .alias("dismissals")))
-    names = lookup_side(names_by_id(players))
+    names = names_by_id(players)
     batter_names = names.select(F.col("registry").alias("batter_id"),
                                 F.col("name").alias("batter_name"))
     bowler_names = names.select(F.col("registry").alias("bowler_id"),
@@ -295,18 +295,6 @@ WHERE d.batter_id IS NOT NULL
 GROUP BY d.inning_id, d.batter_id
 """
 
-TOP_STRIKE_RATES_SQL = """
-SELECT p.name AS player_name, sum(d.runs_batter) * 100.0 / count(*) AS strike_rate
-FROM player_rows p
-JOIN delivery_rows d ON p.registry = d.batter_id
-JOIN innings_rows i ON d.inning_id = i.id
-JOIN match_rows m ON i.match_id = m.id
-WHERE m.season = '2019/20'
-GROUP BY p.name
-ORDER BY strike_rate DESC NULLS LAST, player_name
-LIMIT 10
-"""
-
 STRIKE_RATES_BY_SEASON_SQL = """
 SELECT m.season, p.name AS player_name, count(*) AS total_balls,
        CAST(sum(d.runs_batter) AS BIGINT) AS total_runs,

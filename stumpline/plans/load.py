@@ -4,16 +4,16 @@ Stages, all as Spark plans:
 
 1. members are parsed in the JVM where they were read, and split into
    loadable documents and a quarantine of rejected members;
-2. the parsed documents are checkpointed, so later stages never re-parse, and
-   repeated members (same archive and position) are dropped by key;
+2. the parsed documents are kept as a work table by column, so later stages
+   never re-parse and read only the fields they need, and repeated members
+   (same archive and position) are dropped by key;
 3. dense ids in load order (archive, then member position) come from range
    partitioned running sums of per-document counts, and ball ids are
    computed inside each document from list positions, so the ball rows need
    no shuffle of their own;
 4. registry claims are deduplicated on both name and id in arrival order;
 5. names on balls resolve against players accepted in the same or an earlier
-   document, with a broadcast join when the player table is within a checked
-   bound and through small per-match name maps otherwise;
+   document, through one small name map per match;
 6. the tables are written as a new version and committed together.
 """
 
@@ -28,9 +28,8 @@ from ..functions.columns import (element_or_empty, extras_member, int_or_zero, n
                                  text_or_empty)
 from ..operators.claims import accept_claims
 from ..operators.dense_ids import dense_positions
-from ..operators.joins import fits_broadcast
 from ..schemas import TABLE_DDL
-from ..session import checkpoint_dir, default_partitions, scratch_path
+from ..session import scratch_path, work_table
 from ..sources.documents import (MEMBER_KEY, ball_count, distinct_members, innings_ball_counts,
                                  innings_count, loadable_documents, over_ball_counts,
                                  parse_members, prefix_sums, rejected_members)
@@ -53,22 +52,13 @@ class ParsedLoad:
 
 
 def parse_distinct(members: DataFrame) -> DataFrame:
-    """Parsed, classified and deduplicated members, checkpointed.
+    """Parsed, classified and deduplicated members, kept as a work table.
 
-    Parsing runs where the members were read; repeated members are found by
-    key on the checkpointed result, so bodies are not shuffled. Only an
-    input with fewer splits than task slots is spread out first.
+    Parsing runs where the members were read. The work table stores documents
+    by column, so each later job reads only the fields it needs.
     """
-    spark = members.sparkSession
-    checkpoint_dir(spark)
-    slots = spark.sparkContext.defaultParallelism
-    if members.rdd.getNumPartitions() < slots:
-        members = members.repartition(slots)
-    parsed = parse_members(members).drop("body").checkpoint(eager=True)
-    deduplicated = distinct_members(parsed)
-    if deduplicated is not parsed:
-        parsed = deduplicated.checkpoint(eager=True)
-    return parsed
+    parsed = work_table(parse_members(members).drop("body"), "parsed")
+    return distinct_members(parsed)
 
 
 def parse_load(members: DataFrame, offsets: tuple[int, int, int] = (0, 0, 0),
@@ -79,7 +69,6 @@ def parse_load(members: DataFrame, offsets: tuple[int, int, int] = (0, 0, 0),
     that append to earlier ones. ``order`` is the load order, by default
     archive then member position; it must identify a member.
     """
-    spark = members.sparkSession
     parsed = parse_distinct(members)
     docs = loadable_documents(parsed)
     order = order or MEMBER_KEY
@@ -93,16 +82,13 @@ def parse_load(members: DataFrame, offsets: tuple[int, int, int] = (0, 0, 0),
                      (F.col("match_start") + match_off).alias("match_id"),
                      (F.col("inning_start") + inning_off).alias("inning_start"),
                      (F.col("ball_start") + ball_off).alias("ball_start"))
-    # The one shuffle of the documents: an explicit partition count keeps the
-    # ball rows exploded from them spread over that many tasks.
-    spread = docs.repartition(default_partitions(spark), *MEMBER_KEY)
-    numbered = spread.join(ids, MEMBER_KEY).checkpoint(eager=True)
-    return ParsedLoad(parsed, numbered)
+    # The ids are one narrow row per document; each job joins them to the fields it reads.
+    return ParsedLoad(parsed, docs.join(work_table(ids, "ids"), MEMBER_KEY))
 
 
-def registry_claims(load: ParsedLoad) -> DataFrame:
+def registry_claims(documents: DataFrame) -> DataFrame:
     """One row per registry entry of each loadable document, in map order."""
-    return load.documents.select(
+    return documents.select(
         "archive", "member_pos", "match_id",
         F.posexplode(F.col("doc.info.registry.people")).alias("entry_pos", "name", "registry")
     ).select("archive", "member_pos", "match_id", F.col("entry_pos").cast("bigint"),
@@ -111,7 +97,7 @@ def registry_claims(load: ParsedLoad) -> DataFrame:
 
 def accepted_players(load: ParsedLoad) -> DataFrame:
     """Accepted (name, registry) pairs with the match id of their earliest claim."""
-    claims = registry_claims(load)
+    claims = registry_claims(load.documents)
     return accept_claims(claims, "name", "registry", ["match_id", "entry_pos"]).checkpoint(
         eager=True)
 
@@ -219,29 +205,9 @@ def resolve_names(balls: DataFrame, accepted: DataFrame) -> DataFrame:
     """Add the five resolved ids: a name resolves to the player accepted with
     that exact name in this document or an earlier one, else NULL.
 
-    A player table within the broadcast bound is joined to the balls five
-    times without a shuffle; a larger one goes through per-match name maps.
-    """
-    if not fits_broadcast(accepted):
-        return resolve_names_by_match(balls, accepted)
-    known = F.broadcast(accepted.select("name", "registry", F.col("match_id").alias("_since")))
-    out = balls
-    for name_col, id_col, _ in NAME_ROLES:
-        side = known.select(F.col("name").alias(f"_{id_col}_name"),
-                            F.col("registry").alias(id_col),
-                            F.col("_since").alias(f"_{id_col}_since"))
-        cond = ((F.col(name_col) == F.col(f"_{id_col}_name"))
-                & (F.col(f"_{id_col}_since") <= F.col("match_id")))
-        out = out.join(side, cond, "left").drop(f"_{id_col}_name", f"_{id_col}_since")
-    return out
-
-
-def resolve_names_by_match(balls: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Name resolution for a player table too large to broadcast.
-
     The distinct names of each match (a few dozen) are resolved with one join
-    on name, gathered into one small map per match, and the map joins the
-    balls on match_id, so the ball rows cross a single shuffle keyed by match.
+    on name and gathered into one small map per match. The map joins the balls
+    on match_id, so rows without a name never meet in one task.
     """
     names = (balls.select("match_id", F.explode(F.array(*[F.col(c) for c, _, _ in NAME_ROLES]))
                           .alias("name"))
@@ -277,7 +243,7 @@ def unresolved_names(resolved: DataFrame) -> DataFrame:
 
 def player_clashes(load: ParsedLoad, accepted: DataFrame) -> DataFrame:
     """Claimed but rejected (name, registry) pairs and what was already taken."""
-    claims = registry_claims(load).where(F.col("registry").isNotNull())
+    claims = registry_claims(load.documents).where(F.col("registry").isNotNull())
     firsts = (claims.groupBy("name", "registry")
               .agg(F.min(F.struct("match_id", "archive", "member_pos")).alias("_first")))
     rejected = firsts.join(accepted.select("name", "registry"), ["name", "registry"], "left_anti")
@@ -392,10 +358,13 @@ def append_members(spark: SparkSession, log: BatchLog, batch: DataFrame, batch_i
     if log.committed(batch_id):
         return
     match_off, inning_off, ball_off = log.totals_before(batch_id, 3)
+    # A member sent again in a later file has been loaded already.
+    loaded = log.read("loaded_members", LOADED_MEMBERS_DDL).select(*MEMBER_KEY)
+    batch = batch.join(loaded, MEMBER_KEY, "left_anti")
     parsed = parse_load(batch, offsets=(match_off, inning_off, ball_off), order=ARRIVAL_ORDER)
     attempt = log.new_attempt()
     earlier = log.read("players_seen", PLAYERS_SEEN_DDL).drop("batch")
-    claims = registry_claims(parsed)
+    claims = registry_claims(parsed.documents)
     fresh = (claims.join(earlier.select("name"), "name", "left_anti")
              .join(earlier.select("registry"), "registry", "left_anti"))
     new_players = accept_claims(fresh, "name", "registry", ["match_id", "entry_pos"])
@@ -470,7 +439,8 @@ def run_validate_match_json(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_registry_claims(spark: SparkSession, base: str) -> DataFrame:
-    return registry_claims(parse_load(read_members(spark, base))).drop("match_id")
+    documents = loadable_documents(parse_distinct(read_members(spark, base)))
+    return registry_claims(documents.withColumn("match_id", F.lit(0))).drop("match_id")
 
 
 def run_player_clashes(spark: SparkSession, base: str) -> DataFrame:

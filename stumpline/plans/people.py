@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import count_if
-from ..operators.joins import lookup_side, names_by_id
+from ..operators.joins import names_by_id
 from ..sources.tables import Warehouse
 
 
@@ -24,7 +24,7 @@ def active_players(deliveries: DataFrame, players: DataFrame) -> DataFrame:
                  F.lit(True).alias("bowl")))).alias("r")).where(F.col("r.id").isNotNull())
     flags = (roles.groupBy(F.col("r.id").alias("id"))
              .agg(F.max("r.bat").alias("batted"), F.max("r.bowl").alias("bowled")))
-    names = lookup_side(names_by_id(players)).withColumnRenamed("registry", "id")
+    names = names_by_id(players).withColumnRenamed("registry", "id")
     return flags.join(names, "id", "left").select("id", "batted", "bowled", "name")
 
 
@@ -58,7 +58,7 @@ def player_of_match_awards(matches: DataFrame) -> DataFrame:
 def named_deliveries(matches: DataFrame, innings: DataFrame, deliveries: DataFrame,
                      players: DataFrame) -> DataFrame:
     """Every ball with season, batting team and the names of the people on it."""
-    names = lookup_side(names_by_id(players))
+    names = names_by_id(players)
     out = deliveries.join(
         matches.select(F.col("id").alias("match_id"), "season", "gender"), "match_id", "left")
     out = out.join(innings.select(F.col("id").alias("inning_id"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import count_if
-from ..operators.joins import lookup_side
 from ..sources.tables import Warehouse
 
 PLAYER_COLUMNS = [("batter_id", "unknown_batter"), ("bowler_id", "unknown_bowler"),
@@ -26,8 +25,7 @@ def referential_checks(matches: DataFrame, innings: DataFrame, deliveries: DataF
     and five lookups against the set of known registry ids, then a single
     global aggregate.
     """
-    known = lookup_side(players.where(F.col("registry").isNotNull())
-                        .select("registry").distinct())
+    known = players.where(F.col("registry").isNotNull()).select("registry").distinct()
     balls = deliveries.join(
         innings.select(F.col("id").alias("inning_id"), F.col("match_id").alias("_innings_match"),
                        F.lit(True).alias("_has_innings")), "inning_id", "left")

@@ -285,6 +285,31 @@ def team_elo_ratings(matches: DataFrame, innings: DataFrame,
     return state.select("gender", "team", "rating", "rated_matches")
 
 
+def venue_phase_scoring(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Run rate per venue, format and innings phase.
+
+    Balls are first reduced to one row per innings and phase. An innings lies
+    in one match, so counting those rows counts distinct innings.
+    """
+    phase = F.when(F.col("over") < 6, "powerplay").when(F.col("over") < 15, "middle").otherwise("death")
+    per_innings = (deliveries.where(F.col("over").isNotNull())
+                   .groupBy("match_id", "inning_id", phase.alias("phase"))
+                   .agg(F.sum(F.coalesce("runs_total", F.lit(0))).alias("runs"),
+                        F.count_if(F.col("wicket")).alias("wickets"),
+                        F.count_if((F.col("wides") == 0) & (F.col("no_balls") == 0)).alias("legal_balls")))
+    venues = matches.select(F.col("id").alias("match_id"), "venue", "match_type")
+    return (per_innings.join(venues, "match_id").groupBy("venue", "match_type", "phase")
+            .agg(F.count("inning_id").alias("innings"), F.sum("runs").alias("runs"),
+                 F.sum("wickets").alias("wickets"), F.sum("legal_balls").alias("legal_balls"))
+            .withColumn("run_rate", F.when(F.col("legal_balls") > 0,
+                                           F.col("runs") * 6.0 / F.col("legal_balls"))))
+
+
+def run_venue_phase_scoring(spark: SparkSession, base: str) -> DataFrame:
+    w = Warehouse(spark, base)
+    return venue_phase_scoring(w.matches, w.deliveries)
+
+
 def run_wins_per_team(spark: SparkSession, base: str) -> DataFrame:
     return wins_per_team(Warehouse(spark, base).matches)
 

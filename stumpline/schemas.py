@@ -46,7 +46,6 @@ innings ARRAY<STRUCT<
 """
 
 DOCUMENT_SCHEMA = " ".join(DOCUMENT_DDL.split())
-DOCUMENT_SCHEMA_WITH_CORRUPT = DOCUMENT_SCHEMA + f", {CORRUPT_COLUMN} STRING"
 
 MEMBER_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()),

@@ -35,6 +35,22 @@ _ARROW_SCHEMA = pa.schema([
 ])
 
 
+def _entry_time(info: zipfile.ZipInfo) -> dt.datetime:
+    """When an entry was written; one without a date gets the format's first day."""
+    try:
+        return dt.datetime(*info.date_time, tzinfo=dt.timezone.utc)
+    except ValueError:
+        return dt.datetime(1980, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _text(body: bytes) -> str:
+    """UTF-8 text, or Latin-1 where the bytes are not UTF-8."""
+    try:
+        return body.decode("utf-8")
+    except UnicodeDecodeError:
+        return body.decode("latin-1")
+
+
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows: list[tuple] = []
     for batch in batches:
@@ -45,8 +61,7 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for pos, info in enumerate(archive.infolist()):
                     if info.is_dir():
                         continue
-                    modified = dt.datetime(*info.date_time, tzinfo=dt.timezone.utc)
-                    body = archive.read(info).decode("utf-8", errors="replace")
+                    modified, body = _entry_time(info), _text(archive.read(info))
                     rows.append((path, pos, info.filename, modified, body))
                     if len(rows) >= BATCH_ROWS:
                         yield pa.RecordBatch.from_pylist(

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import fits_broadcast
-from ..schemas import CORRUPT_COLUMN, DOCUMENT_SCHEMA_WITH_CORRUPT
+from ..schemas import CORRUPT_COLUMN, DOCUMENT_SCHEMA
+from ..session import work_table
 
 MEMBER_KEY = ["archive", "member_pos"]
 
@@ -25,22 +25,32 @@ def json_member(member: Column) -> Column:
 def distinct_members(members: DataFrame) -> DataFrame:
     """One row per (archive, member_pos); rows sharing that key are copies of one member.
 
-    Only the key columns are shuffled to find repeated keys. When there are
-    none (the usual case) the rows pass through untouched; when their keys
-    fit a checked broadcast, only the repeated rows are deduplicated; else
-    every row is.
+    Only the keys are shuffled to find the repeated ones, and only rows with a
+    repeated key are compared with each other.
     """
-    repeated = (members.groupBy(*MEMBER_KEY).agg(F.count(F.lit(1)).alias("_copies"))
-                .where(F.col("_copies") > 1).select(*MEMBER_KEY))
-    if repeated.limit(1).count() == 0:
-        return members
-    if not fits_broadcast(repeated):
-        return members.dropDuplicates(MEMBER_KEY)
-    tagged = members.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))),
-                          MEMBER_KEY, "left")
-    single = tagged.where(F.col("_repeated").isNull()).drop("_repeated")
-    copies = tagged.where(F.col("_repeated")).drop("_repeated").dropDuplicates(MEMBER_KEY)
-    return single.unionByName(copies)
+    repeated = work_table(members.groupBy(*MEMBER_KEY).agg(F.count(F.lit(1)).alias("_copies"))
+                          .where(F.col("_copies") > 1).select(*MEMBER_KEY), "repeated")
+    copies = members.join(repeated, MEMBER_KEY, "left_semi").dropDuplicates(MEMBER_KEY)
+    return members.join(repeated, MEMBER_KEY, "left_anti").unionByName(copies)
+
+
+# The body is parsed as the only element of a list, followed by a field of our
+# own: text after the object, a second object or an open bracket breaks that.
+_WRAPPED = f"x ARRAY<STRUCT<{DOCUMENT_SCHEMA}>>, done BOOLEAN, {CORRUPT_COLUMN} STRING"
+_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+           "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A counted kind of extras whose value is not a whole number.
+_WRONG_EXTRAS = r'"(wides|noballs|byes|legbyes|penalty)"\s*:\s*(?!(-?[0-9]+|null)\s*[,}])'
+
+
+def _has_wrong_extras(doc: Column) -> Column:
+    """Whether any ball's extras object holds something other than whole numbers."""
+    wrong = lambda ball: F.ltrim(ball["extras"]).startswith("{") & ball["extras"].rlike(_WRONG_EXTRAS)
+    found = F.exists(doc["innings"], lambda i: F.coalesce(F.exists(i["overs"], lambda o: F.coalesce(
+        F.exists(o["deliveries"], lambda b: F.coalesce(wrong(b), F.lit(False))), F.lit(False))),
+        F.lit(False)))
+    return F.coalesce(found, F.lit(False))
 
 
 def parse_members(members: DataFrame) -> DataFrame:
@@ -50,25 +60,18 @@ def parse_members(members: DataFrame) -> DataFrame:
     not loadable), ``loadable`` and ``reason`` ('not_json', 'malformed' or
     NULL).
     """
-    body = F.col("body")
     is_json = F.coalesce(json_member(F.col("member")), F.lit(False))
+    wrapped = F.concat(F.lit('{"x":['), F.col("body"), F.lit('],"done":true}'))
     # Bodies of other members are never parsed.
-    parsed = F.when(is_json, F.from_json(
-        body, DOCUMENT_SCHEMA_WITH_CORRUPT,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}))
-    # The parser stops after the first value, so text after the closing
-    # brace is caught by a match anchored at the end of the whole body.
-    ends_object = body.rlike(r"\}\s*$")
-    with_doc = members.withColumn("_parsed", parsed)
-    well_formed = (F.col("_parsed").isNotNull()
-                   & F.col(f"_parsed.{CORRUPT_COLUMN}").isNull()
-                   & ends_object)
+    with_doc = members.withColumn("_parsed", F.when(is_json, F.from_json(wrapped, _WRAPPED, _STRICT)))
+    doc = F.get("_parsed.x", F.lit(0))
+    well_formed = (F.col(f"_parsed.{CORRUPT_COLUMN}").isNull() & F.col("_parsed.done")
+                   & (F.size("_parsed.x") == 1) & doc.isNotNull() & ~_has_wrong_extras(doc))
     reason = (F.when(~is_json, F.lit("not_json"))
               .when(~F.coalesce(well_formed, F.lit(False)), F.lit("malformed")))
     return (with_doc.withColumn("reason", reason)
             .withColumn("loadable", F.col("reason").isNull())
-            .withColumn("doc", F.when(F.col("loadable"),
-                                      F.col("_parsed").dropFields(CORRUPT_COLUMN)))
+            .withColumn("doc", F.when(F.col("loadable"), doc))
             .drop("_parsed"))
 
 

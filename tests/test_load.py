@@ -35,7 +35,7 @@ def check_against_sequential(spark, members_df):
     assert _rows(load.innings_table(parsed)) == _norm(expected["innings"])
     assert _rows(load.deliveries_table(resolved)) == _norm(expected["deliveries"])
     assert _rows(parsed.quarantine) == sorted(expected["rejected"])
-    claims = load.registry_claims(parsed).drop("match_id")
+    claims = load.registry_claims(parsed.documents).drop("match_id")
     assert _rows(claims) == sorted(expected["claims"])
     assert _rows(load.unresolved_names(resolved)) == sorted(expected["unresolved"])
 
@@ -210,22 +210,22 @@ def test_archive_load_counts_and_missing_input(spark, sf001, tmp_path):
         load.archive_load(spark, str(tmp_path / "missing"), str(tmp_path / "wh2"))
 
 
-def test_name_maps_per_match_equal_broadcast_lookup(spark, sf001):
-    parsed = load.parse_load(read_members(spark, sf001))
-    accepted = load.accepted_players(parsed)
-    balls = load.ball_rows(parsed)
-    by_broadcast = load.deliveries_table(load.resolve_names(balls, accepted))
-    by_match = load.deliveries_table(load.resolve_names_by_match(balls, accepted))
-    assert _rows(by_broadcast) == _rows(by_match)
+# Invented bodies that are not one well-formed object, or hold a wrong kind of value.
+BAD_BODIES = [
+    "{'info': {}}", '{"info":{}}{"info":{}}', '{"info":{}} junk }', '{"info": {"overs": NaN}}', "null",
+    "[{}]", "{}, {}", "", '{"info":', '{"info": {"overs": "many"}}',
+    *['{"innings":[{"overs":[{"over":0,"deliveries":[{"batter":"A","extras":{"wides":%s}}]}]}]}' % wrong
+      for wrong in ('"x"', '{"a": 1}', "1.0", "[1]")]]
 
 
-def test_name_maps_on_golden_archive(spark):
-    parsed = load.parse_load(golden_members(spark))
-    accepted = load.accepted_players(parsed)
-    balls = load.ball_rows(parsed)
-    assert _rows(load.resolve_names(balls, accepted)) == \
-        _rows(load.resolve_names_by_match(balls, accepted).select(
-            *load.resolve_names(balls, accepted).columns))
+def test_malformed_bodies_are_quarantined(spark):
+    good = ["{}", ' {"info": {}, "other": [1]}\n',
+            '{"innings":[{"overs":[{"over":0,"deliveries":[{"batter":"A","extras":{"wides":2,"byes":null}}]}]}]}']
+    rows = [("a.zip", i, f"{i}.json", dt.datetime(2020, 1, 1), body)
+            for i, body in enumerate(good + BAD_BODIES)]
+    parsed = load.parse_distinct(spark.createDataFrame(rows, MEMBER_DDL))
+    reasons = {r.member_pos: r.reason for r in parsed.collect()}
+    assert reasons == {i: None if i < len(good) else "malformed" for i in range(len(rows))}
 
 
 def test_late_documents_match_python(spark, sf001):

@@ -112,7 +112,12 @@ def test_components_match_union_find(spark):
     for v in ids:
         groups.setdefault(find(v), []).append(v)
     expected = {v: min(members) for members in groups.values() for v in members}
-    vdf = spark.createDataFrame([(v,) for v in ids], "id string")
     edf = spark.createDataFrame(pairs, "src string, dst string")
-    got = {r.id: r.label for r in connected_components(vdf, edf).collect()}
-    assert got == expected
+    got = {r.id: r.label for r in connected_components(edf).collect()}
+    assert {v: got.get(v, v) for v in ids} == expected
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(300).selectExpr("id AS src", "id + 1 AS dst")
+    labels = connected_components(chain).collect()
+    assert len(labels) == 300 and {r.label for r in labels} == {0}
