@@ -1,19 +1,32 @@
 """Quality classifier: a Kneser-Ney language model of trusted text scores every document.
 
-The model is an interpolated n-gram model of order four with modified
-Kneser-Ney discounts (one each for n-grams seen once, twice, and more often).
-Its symbols are the bytes of the text folded into 64 classes, so there are at
-most 64^4 n-grams, however large the corpus: workers count the n-grams of all
-trusted text, the counts are summed by n-gram, and the finished table of log
-probabilities has a fixed size of 32 MB and can be sent to every worker.
+The model is an interpolated word n-gram model with modified Kneser-Ney
+discounts (one each for n-grams seen once, twice, and more often). Its counts
+grow with the trusted text, so the model is a distributed table that no worker
+ever holds whole.
+
+A document's log probability is a plain sum over its n-grams. An n-gram that
+the model knows adds what it changes against the next shorter one, and once
+more, as a context, what it leaves to words not seen after it; an unknown
+n-gram adds nothing. So scoring is a join of n-grams with weights and a sum by
+document. To keep that join small, n-grams travel packed: each batch of
+documents sends one row to each shard of the model, four bytes an n-gram.
+Within a shard the model comes first and the batches stream past it. A
+document sends each of its n-grams once, with a count, so not even a word that
+is everywhere makes one shard much larger than the others.
 
 A document's perplexity is judged against its own language: the limit is a
 quantile of the perplexities of trusted documents in that language, with some
-slack. Languages without enough trusted documents use the limit over all.
+slack. A model knows its own text too well, so a fifth of the trusted documents
+is left out of the counts and sets the limits. Languages with too few of those
+use the limit over all.
 
-Defined results: a text without any bytes, NULL included, has no perplexity
-and is not kept. Without any trusted text nothing can be judged and every
-other document is kept. Documents without language form a group of their own.
+Words are split at ASCII white space and lower-cased in ASCII. N-grams are
+known by hashes: an unknown one is mistaken for a known one about once in 8,000.
+
+Defined results: a text without words, NULL included, has no perplexity and is
+not kept. Without trusted text to count or to set a limit nothing can be judged
+and every other document is kept. Documents without language form a group of their own.
 Repeated rows each get their own result. Other columns are ignored.
 """
 
@@ -23,140 +36,248 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_table
 from .common import key_filter, read_table, rows_by_filter, text_bytes
 
-ORDER = 4
-SYMBOL_BITS = 6
-SYMBOLS = 1 << SYMBOL_BITS
-QUANTILE = 0.9
-SLACK = 1.15
+ORDER = 2
+QUANTILE = 0.95
+SLACK = 1.5
 MIN_TRUSTED = 30
+MIN_SHARDS = 16
+SHARD_NGRAMS = 1 << 19
+BATCH_BYTES = 1 << 24
 
-_PUNCTUATION = b".,;:!?'\"-()/"
-
-
-def _symbol(byte: int) -> int:
-    """Letters, digits and the common marks apart; other bytes share classes."""
-    if byte in b" \t\n\v\f\r":
-        return 0
-    if 97 <= byte | 32 <= 122 and byte < 128:
-        return 1 + (byte | 32) - 97
-    if 48 <= byte <= 57:
-        return 27
-    if byte in _PUNCTUATION:
-        return 28 + _PUNCTUATION.index(byte)
-    return 40 if byte < 128 else 41 + byte % 23
-
-
-_SYMBOL_OF = np.array([_symbol(b) for b in range(256)], np.uint32)
+_START, _END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_FACTOR = np.uint64(0xFF51AFD7ED558CCD)
+_REQUESTS_DDL = "shard int, part int, docs binary, codes binary, amounts binary"
 
 
-def ngram_codes(text: bytes) -> np.ndarray:
-    """The number of the n-gram that ends at each byte; white space stands before the text."""
-    symbols = np.concatenate([np.zeros(ORDER - 1, np.uint32),
-                              _SYMBOL_OF[np.frombuffer(text, np.uint8)]])
-    codes = np.zeros(len(text), np.uint32)
-    for i in range(ORDER):
-        codes = (codes << SYMBOL_BITS) | symbols[i:i + len(text)]
-    return codes
+def ngram_hashes(text: bytes, order: int = ORDER) -> list[np.ndarray]:
+    """For each length up to ``order``, the hash of the n-gram that ends at each word.
 
-
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """Occurrences of every n-gram in all of ``texts``."""
+    Start marks stand before the text (the last of them is the first place) and
+    an end mark after it. A text without words has no places.
+    """
+    words = text.lower().split()
+    if not words:
+        return [np.zeros(0, np.uint64)] * order
+    known = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    padded = np.concatenate([np.full(order, _START), known, [_END]])
+    size = len(words) + 2
+    hashes = [padded[order - 1:]]
+    for n in range(2, order + 1):
+        longer = (hashes[-1] ^ (hashes[-1] >> np.uint64(29))) * _FACTOR
+        hashes.append(longer + padded[order - n:][:size] * np.uint64(2 * n + 1))
+    return hashes
+
+
+# ---- training ------------------------------------------------------------
+
+def count_ngrams(texts: DataFrame, order: int = ORDER) -> DataFrame:
+    """How often each n-gram of the full order occurs in all of ``texts``.
+
+    ``g1`` to ``g<order>`` are the hashes of its last words, ``c2`` to
+    ``c<order>`` those of the contexts before the last word.
+    """
+    names = [f"g{n}" for n in range(1, order + 1)] + [f"c{n}" for n in range(2, order + 1)]
 
     def count_batches(batches: Iterator[pa.RecordBatch]):
-        counts = np.zeros(SYMBOLS ** ORDER, np.uint32)
         for batch in batches:
             for text in text_bytes(batch):
-                codes, times = np.unique(ngram_codes(text), return_counts=True)
-                counts[codes] += times.astype(np.uint32)
-        seen = np.flatnonzero(counts)
-        for start in range(0, len(seen), 100_000):
-            part = seen[start:start + 100_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part.astype(np.int32)), pa.array(counts[part].astype(np.int64))],
-                names=["ngram", "times"])
+                hashes = ngram_hashes(text, order)
+                ends = [h[1:] for h in hashes] + [h[:-1] for h in hashes[:-1]]
+                _, first, times = np.unique(ends[order - 1], return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(e[first].view(np.int64)) for e in ends] + [pa.array(times)],
+                    names=[*names, "times"])
 
-    return (texts.select("text").mapInArrow(count_batches, "ngram int, times bigint")
-            .groupBy("ngram").agg(F.sum("times").alias("times")))
+    ddl = ", ".join(f"{name} bigint" for name in [*names, "times"])
+    return (texts.select("text").mapInArrow(count_batches, ddl)
+            .groupBy(*names).agg(F.sum("times").alias("times")))
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log2 probability of the last symbol of every n-gram, from a table of counts.
+def _discounts(counts: DataFrame) -> list[float]:
+    """The discounts of n-grams seen once, twice and more often, from the counts of counts."""
+    row = counts.agg(*[F.count_if(F.col("times") == k) for k in (1, 2, 3, 4)]).first()
+    n = [max(v, 1) for v in row]
+    y = n[0] / (n[0] + 2 * n[1])
+    return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.05) for k in (1, 2, 3)]
 
-    ``counts`` has one axis per position. Orders below the highest count in how
-    many different contexts an n-gram was seen instead of how often.
+
+def kneser_ney(counts: DataFrame, order: int = ORDER) -> tuple[DataFrame, float] | None:
+    """The weight of every known n-gram as (ngram, weight), and the log probability of an
+    unknown word; None without any counts.
+
+    Orders below the highest count in how many different contexts an n-gram was
+    seen instead of how often.
     """
-    tables = [counts]
-    while tables[-1].ndim > 1:
-        tables.append((tables[-1] > 0).sum(axis=0))
-    p = np.full(counts.shape[-1], 1 / counts.shape[-1])
-    for table in reversed(tables):
-        n = [max(int((table == k).sum()), 1) for k in (1, 2, 3, 4)]
-        y = n[0] / (n[0] + 2 * n[1])
-        discounts = [0.0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.05)
-                             for k in (1, 2, 3)]
-        total = table.sum(axis=-1, keepdims=True)
-        taken = np.take(discounts, np.minimum(table, 3))
-        rest = taken.sum(axis=-1, keepdims=True)
-        # A context that never occurred leaves everything to the shorter one.
-        p = np.where(total > 0, (table - taken + rest * p) / np.maximum(total, 1), p)
-    return np.log2(p).astype(np.float16)
-
-
-def train(documents: DataFrame, trusted: DataFrame) -> np.ndarray | None:
+    tables = {order: work_table(counts, "ngrams")}
+    for n in range(order - 1, 0, -1):
+        names = [f"g{i}" for i in range(1, n + 1)] + [f"c{i}" for i in range(2, n + 1)]
+        tables[n] = tables[n + 1].groupBy(*names).agg(F.count(F.lit(1)).alias("times"))
+
+    def taken(discounts: list[float]) -> Column:
+        return F.get(F.array(*map(F.lit, discounts)), F.least("times", F.lit(3)).cast("int") - 1)
+
+    shares = taken(_discounts(tables[1]))
+    words, total, rest = tables[1].agg(F.count(F.lit(1)), F.sum("times"), F.sum(shares)).first()
+    if not words:
+        return None
+    unknown = rest / total / (words + 1)
+    shorter = tables[1].select("g1", ((F.col("times") - shares) / total + unknown).alias("p"))
+    weights = shorter.select(F.col("g1").alias("ngram"), F.log(F.col("p") / unknown).alias("weight"))
+    for n in range(2, order + 1):
+        shares = taken(_discounts(tables[n]))
+        contexts = tables[n].groupBy(f"c{n}").agg(
+            F.sum("times").alias("total"), (F.sum(shares) / F.sum("times")).alias("rest"))
+        p = (F.col("times") - shares) / F.col("total") + F.col("rest") * F.col("p")
+        level = (tables[n].join(contexts, f"c{n}").join(shorter, f"g{n - 1}")
+                 .select(f"g{n}", p.alias("p"), (F.col("rest") * F.col("p")).alias("backed_off")))
+        weights = (weights.union(level.select(f"g{n}", F.log(F.col("p") / F.col("backed_off"))))
+                   .union(contexts.select(f"c{n}", F.log("rest"))))
+        shorter = level.select(f"g{n}", "p")
+    return (work_table(weights.groupBy("ngram").agg(F.sum("weight").alias("weight")), "model"),
+            float(np.log(unknown)))
+
+
+def train(documents: DataFrame, trusted: DataFrame) -> tuple[DataFrame, float] | None:
     """The model of the documents whose ids are in ``trusted``; None if they have no text."""
     likely = rows_by_filter(documents.select("doc_id", "text"), "doc_id", key_filter(trusted),
                             among=True)
-    counted = count_ngrams(likely.join(trusted, "doc_id", "left_semi"))
-    rows = counted.toArrow()
-    if not rows.num_rows:
-        return None
-    counts = np.zeros(SYMBOLS ** ORDER, np.int64)
-    counts[rows["ngram"].to_numpy()] = rows["times"].to_numpy()
-    return kneser_ney(counts.reshape((SYMBOLS,) * ORDER)).reshape(-1)
+    return kneser_ney(count_ngrams(likely.join(trusted, "doc_id", "left_semi")))
+
+
+# ---- scoring -------------------------------------------------------------
+
+def _packed(keys: np.ndarray, hashes: np.ndarray, amounts: np.ndarray, part: int,
+            shards: int) -> pa.RecordBatch:
+    """One row per shard; ``hashes`` must be grouped by key. Places in a shard are 32 bits."""
+    shard = (hashes % np.uint64(shards)).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+    columns = [keys[order], (hashes[order] >> np.uint64(32)).astype(np.uint32), amounts[order]]
+    rows = [[c[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for c in columns]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.arange(shards, dtype=np.int32)), pa.array(np.full(shards, part, np.int32)),
+         *[pa.array(r, pa.binary()) for r in rows]],
+        names=["shard", "part", "docs", "codes", "amounts"])
+
+
+def _requests(texts: DataFrame, shards: int, order: int) -> DataFrame:
+    """The n-grams of all documents, packed by shard."""
+
+    def pack(keys: list[int], texts: list[bytes]) -> pa.RecordBatch:
+        docs, hashes, times = [], [], []
+        for key, text in zip(keys, texts):
+            found, n = np.unique(np.concatenate(ngram_hashes(text, order)), return_counts=True)
+            docs.append(np.full(len(found), key, np.int64))
+            hashes.append(found)
+            times.append(n.astype(np.uint32))
+        return _packed(*map(np.concatenate, (docs, hashes, times)), 1, shards)
+
+    def pack_batches(batches: Iterator[pa.RecordBatch]):
+        keys, held, size = [], [], 0
+        for batch in batches:
+            for key, text in zip(batch.column("key").to_pylist(), text_bytes(batch)):
+                keys.append(key)
+                held.append(text)
+                size += len(text)
+                if size >= BATCH_BYTES:
+                    yield pack(keys, held)
+                    keys, held, size = [], [], 0
+        if keys:
+            yield pack(keys, held)
 
+    return texts.mapInArrow(pack_batches, _REQUESTS_DDL)
 
-def perplexities(documents: DataFrame, model: np.ndarray) -> DataFrame:
-    """Perplexity per byte of every document."""
-    sent = documents.sparkSession.sparkContext.broadcast(model)
 
-    def score_batches(batches: Iterator[pa.RecordBatch]):
-        table = sent.value
+def _model_rows(model: DataFrame, shards: int) -> DataFrame:
+    """The model in the form of requests: codes and weights, to be read before them."""
+
+    def pack_batches(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            scores = [float(2 ** -table[ngram_codes(t)].mean(dtype=np.float64)) if t else None
-                      for t in text_bytes(batch)]
+            hashes = batch.column("ngram").to_numpy().view(np.uint64)
+            weights = batch.column("weight").to_numpy().astype(np.float32)
+            yield _packed(np.zeros(len(hashes), np.uint8), hashes, weights, 0, shards)
+
+    return model.mapInArrow(pack_batches, _REQUESTS_DDL)
+
+
+def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the weights of each document's n-grams, shard by shard."""
+    current, parts, codes, weights = None, [], None, None
+    for batch in batches:
+        for row in range(batch.num_rows):
+            shard, part, docs, wanted, amounts = (c[row].as_py() for c in batch.columns)
+            if shard != current:
+                current, parts, codes = shard, [], None
+            wanted = np.frombuffer(wanted, np.uint32)
+            if part == 0:
+                parts.append((wanted, np.frombuffer(amounts, np.float32)))
+                continue
+            if codes is None:
+                codes, weights = (np.concatenate([p[i] for p in parts] or [[]]) for i in (0, 1))
+                order = np.argsort(codes)
+                codes, weights = codes[order].astype(np.uint32), weights[order].astype(float)
+                parts = []
+            if not len(codes) or not len(wanted):
+                continue
+            place = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
+            times = np.frombuffer(amounts, np.uint32)
+            values = np.where(codes[place] == wanted, weights[place], 0.0) * times
+            docs = np.frombuffer(docs, np.int64)
+            starts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("lang"), pa.array(scores, pa.float64())],
-                names=["doc_id", "lang", "perplexity"])
-
-    return documents.select("doc_id", "lang", "text").mapInArrow(
-        score_batches, "doc_id bigint, lang string, perplexity double")
+                [pa.array(docs[starts]), pa.array(np.add.reduceat(values, starts))],
+                names=["key", "weight"])
+
+
+def perplexities(documents: DataFrame, model: DataFrame, unknown: float,
+                 order: int = ORDER) -> DataFrame:
+    """Perplexity per word of every document."""
+    shards = max(MIN_SHARDS, model.count() // SHARD_NGRAMS + 1)
+    # Equal texts have equal perplexities, so one of them is scored for all.
+    key = F.xxhash64("text")
+    requests = _requests(documents.select(key.alias("key"), "text"), shards, order)
+    sums = (requests.union(_model_rows(model, shards)).repartition("shard")
+            .sortWithinPartitions("shard", "part").mapInArrow(_weigh, "key bigint, weight double")
+            .groupBy("key").agg(F.sum("weight").alias("weight")))
+    n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    listed = documents.select("doc_id", "lang", key.alias("key"), n_words.alias("n_words"))
+    copies = F.count(F.lit(1)).alias("copies")
+    shared = listed.groupBy("key").agg(copies).join(sums, "key", "left")
+    per_word = F.col("weight") / F.col("copies") / (F.col("n_words") + 1) + unknown
+    return (listed.join(shared, "key", "left")
+            .select("doc_id", "lang", F.when(F.col("n_words") > 0, F.exp(
+                -F.coalesce(per_word, F.lit(unknown)))).alias("perplexity")))
 
 
 def judge_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QUANTILE,
                   slack: float = SLACK) -> DataFrame:
     """Perplexity of every document, the limit of its language, and whether it is kept."""
-    model = train(documents, trusted)
-    if model is None:
+    sets_limit = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    trained = train(documents, trusted.where(~sets_limit))
+    if trained is None:
         return documents.select(
             "doc_id", "lang", F.lit(None).cast("double").alias("perplexity"),
             F.lit(None).cast("double").alias("limit"),
-            F.coalesce(F.length("text") > 0, F.lit(False)).alias("kept"))
-    scored = work_table(perplexities(documents, model), "perplexities")
-    known = scored.join(trusted, "doc_id", "left_semi").where("perplexity IS NOT NULL")
+            F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)).alias("kept"))
+    scored = work_table(perplexities(documents, *trained), "perplexities")
+    known = (scored.join(trusted.where(sets_limit), "doc_id", "left_semi")
+             .where("perplexity IS NOT NULL"))
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit")
     overall = known.agg(limit).first()[0]
     limits = (known.groupBy(F.col("lang").alias("_lang")).agg(limit, F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= MIN_TRUSTED).drop("n"))
-    return (scored.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("_lang")), "left")
+    return (scored.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")
             .select("doc_id", "lang", "perplexity",
-                    F.coalesce("limit", F.lit(overall)).alias("limit"))
-            .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False))))
+                    F.coalesce("limit", F.lit(overall).cast("double")).alias("limit"))
+            .withColumn("kept", F.col("perplexity").isNotNull()
+                        & F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))))
 
 
 def run_quality_model(spark: SparkSession, base: str) -> DataFrame:

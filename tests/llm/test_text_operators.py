@@ -6,6 +6,7 @@ Rows are built here; the texts, addresses and numbers in them are made up for th
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -103,10 +104,51 @@ def test_token_store_of_an_empty_table(empty_docs):
 
 # ---- quality model ---------------------------------------------------------
 
-def test_kneser_ney_rows_sum_to_one():
-    counts = np.random.default_rng(3).poisson(0.4, (6, 6, 6, 6))
-    p = 2.0 ** quality_model.kneser_ney(counts).astype(float)
-    assert np.allclose(p.sum(axis=-1), 1, atol=0.01)
+def sequential_perplexities(trusted: list[str], texts: list[str], order: int) -> list[float]:
+    """Perplexities by the textbook recursion over dictionaries of word tuples."""
+    padded = lambda t: ("<s>",) * order + tuple(t.split()) + ("</s>",)
+    tables = {order: Counter(p[i - order + 1:i + 1] for t in trusted for p in [padded(t)]
+                             for i in range(order, len(p)))}
+    for n in range(order - 1, 0, -1):
+        tables[n] = Counter(gram[1:] for gram in tables[n + 1])
+
+    def discounts(table):
+        n = [max(list(table.values()).count(k), 1) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.05) for k in (1, 2, 3)]
+
+    taken = {n: discounts(table) for n, table in tables.items()}
+
+    def p(gram):
+        if not gram:
+            return 1 / (len(tables[1]) + 1)
+        table, less = tables[len(gram)], taken[len(gram)]
+        after = [c for g, c in table.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return p(gram[1:])
+        seen, rest = table.get(gram, 0), sum(less[min(c, 3)] for c in after)
+        return (seen - less[min(seen, 3)] + rest * p(gram[1:])) / sum(after)
+
+    out = []
+    for words in map(padded, texts):
+        logs = [math.log(p(words[i - order + 1:i + 1])) for i in range(order, len(words))]
+        out.append(math.exp(-sum(logs) / len(logs)))
+    return out
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_perplexities_match_the_textbook_recursion(spark, order):
+    rng = random.Random(order)
+    text = lambda words: " ".join(rng.choice(words) for _ in range(rng.randint(1, 40)))
+    trusted = [text("abcde") for _ in range(12)]
+    texts = [*trusted[:3], *[text("abcdxyz") for _ in range(8)], "x", "x y", trusted[0]]
+    model, unknown = quality_model.kneser_ney(quality_model.count_ngrams(
+        spark.createDataFrame([(t,) for t in trusted], "text string"), order), order)
+    docs = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)],
+                                 "doc_id bigint, lang string, text string")
+    found = by_id(quality_model.perplexities(docs, model, unknown, order))
+    assert np.allclose([found[i]["perplexity"] for i in range(len(texts))],
+                       sequential_perplexities(trusted, texts, order), rtol=1e-5)
 
 
 def test_quality_model_keeps_prose_and_drops_symbols(spark, odd_docs):
