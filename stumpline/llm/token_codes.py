@@ -200,10 +200,15 @@ def _groups(texts: list[bytes], doc_ids: list, limit: int = 1 << 21) -> Iterator
 def write_token_store(documents: DataFrame, path: str, tokenizer_json: str,
                       end_id: int = END_ID) -> None:
     """Encode every text and write a token store under ``path``."""
-    sent = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
+    sent = documents.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer_json})
 
     def encode_batches(batches: Iterator[pa.RecordBatch]):
-        encoder = WordEncoder(sent.value)
+        # A worker keeps its copy of a broadcast value, so the words that one task
+        # has met are known to the next.
+        shared = sent.value
+        if "encoder" not in shared:
+            shared["encoder"] = WordEncoder(shared["tokenizer"])
+        encoder = shared["encoder"]
         shard, position = TaskContext.get().partitionId(), 0
         pending: list[np.ndarray] = []
         ids_of: list[int | None] = []
