@@ -19,6 +19,7 @@ Stages, all as Spark plans:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +34,9 @@ from ..session import scratch_path, work_table
 from ..sources.documents import (MEMBER_KEY, ball_count, distinct_members, innings_ball_counts,
                                  innings_count, loadable_documents, over_ball_counts,
                                  parse_members, prefix_sums, rejected_members)
+from ..sources.archives import readable_members, stage_archives
 from ..sources.store import BatchLog, TableStore, path_exists
-from ..sources.tables import MEMBERS_FILE, TABLE_FILES, dataset_path, read_members
+from ..sources.tables import MEMBERS_FILE, TABLE_FILES, dataset_path, read_archive_files, read_members
 
 QUARANTINE_FILE = "rejected_members"
 
@@ -274,7 +276,11 @@ class LoadedTables:
 
 def build_tables(members: DataFrame) -> LoadedTables:
     """The four tables and the quarantine of one full load of ``members``."""
-    load = parse_load(members)
+    return tables_of(parse_load(members))
+
+
+def tables_of(load: ParsedLoad) -> LoadedTables:
+    """The four tables and the quarantine of parsed members."""
     accepted = accepted_players(load)
     resolved = resolve_names(ball_rows(load), accepted)
     return LoadedTables(players_table(accepted), matches_table(load), innings_table(load),
@@ -313,6 +319,31 @@ def archive_load(spark: SparkSession, members_base: str, root: str) -> DataFrame
     return out
 
 
+def zip_archive_load(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
+    """Load the match documents in ZIP archives and report what each archive gave.
+
+    ``files`` holds archives as binary rows. They are staged under ``root`` and
+    loaded into a new version of the four tables; unreadable archives and entries
+    stay among the staged entries with their reason.
+    """
+    entries = stage_archives(spark, files, f"{root}/staged")
+    load = parse_load(readable_members(entries))
+    write_load(spark, tables_of(load), root)
+    listed = entries.groupBy("archive").agg(
+        F.count("member_pos").alias("members"),
+        F.count_if(F.col("member_pos").isNotNull() & F.col("reason").isNotNull()).alias("unstaged"),
+        F.bool_or(F.col("member_pos").isNull()).alias("unreadable"))
+    given = load.documents.groupBy("archive").agg(
+        F.count(F.lit(1)).alias("documents"), F.sum(innings_count(F.col("doc"))).alias("innings"),
+        F.sum(ball_count(F.col("doc"))).alias("deliveries"))
+    # An archive without entries has no rows in either, but it could be read.
+    counts = ["members", "unstaged", "documents", "innings", "deliveries"]
+    return (files.select(F.col("path").alias("archive")).distinct()
+            .join(listed, "archive", "left").join(given, "archive", "left")
+            .select("archive", (~F.coalesce("unreadable", F.lit(False))).alias("readable"),
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]))
+
+
 def late_documents(parsed: DataFrame, days: int = 30) -> DataFrame:
     """Loadable members that arrived more than ``days`` days after the match date.
 
@@ -457,5 +488,15 @@ def run_late_documents(spark: SparkSession, base: str, days: int = 30) -> DataFr
     return late_documents(parse_distinct(read_members(spark, base)), days)
 
 
+def run_archive_members(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, f"staged-{uuid.uuid4().hex[:12]}")
+    return readable_members(stage_archives(spark, read_archive_files(spark, base), root))
+
+
+def run_zip_archive_load(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, f"from-archives-{uuid.uuid4().hex[:12]}")
+    return zip_archive_load(spark, read_archive_files(spark, base), root)
+
+
 def run_archive_load(spark: SparkSession, base: str) -> DataFrame:
     return archive_load(spark, base, scratch_path(spark, "warehouse"))

@@ -55,6 +55,11 @@ def read_members(spark: SparkSession, base: str) -> DataFrame:
         "archive", "member_pos", "member", "modified", "body")
 
 
+def read_archive_files(spark: SparkSession, base: str) -> DataFrame:
+    """Downloaded archives as binary rows: path, modificationTime, length, content."""
+    return spark.read.parquet(dataset_path(base, "archive_files"))
+
+
 @dataclass
 class Warehouse:
     """The four tables of one warehouse folder, read lazily."""

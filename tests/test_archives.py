@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import io
 import json
 import zipfile
 
 from pyspark.sql import functions as F
 
 from stumpline.plans import load
-from stumpline.sources.archives import read_archives
+from stumpline.sources.archives import read_archives, stage_archives
 
 from .test_load import GOLDEN, golden_members
 
@@ -46,3 +48,53 @@ def test_loose_files_load_like_members(spark, tmp_path):
     matches = sorted((r.id, r.winner) for r in tables.matches.collect())
     assert matches == [(1, "Avalon"), (2, "Borea"), (3, "")]
     assert tables.deliveries.count() == 12
+
+
+def zipped(entries: dict) -> bytes:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as archive:
+        for name, body in entries.items():
+            archive.writestr(name, body)
+    return out.getvalue()
+
+
+def file_rows(spark, contents: dict):
+    rows = [(path, dt.datetime(2024, 5, 1), len(c), bytearray(c)) for path, c in contents.items()]
+    return spark.createDataFrame(
+        rows, "path string, modificationTime timestamp, length bigint, content binary")
+
+
+def invented_drop() -> dict:
+    """Archives made up for the test: good, damaged and incomplete ones."""
+    docs = {name: body if isinstance(body, str) else json.dumps(body) for name, body in GOLDEN}
+    good = zipped({**docs, "late/": "", "latin.json": "M\u00e1laga".encode("latin-1")})
+    damaged = zipped({"a.json": "x" * 50, "b.txt": ""}).replace(b"x" * 50, b"x" * 49 + b"y")
+    return {"good.zip": good, "damaged.zip": damaged, "cut.zip": good[:-40],
+            "page.zip": b"<html>not found</html>", "bare.zip": zipped({})}
+
+
+def test_damaged_archives_and_entries_are_set_aside(spark, tmp_path):
+    drop, root = invented_drop(), str(tmp_path / "staged")
+    entries = stage_archives(spark, file_rows(spark, drop), root).collect()
+    reasons = {(r.archive, r.member): r.reason for r in entries if r.reason}
+    assert reasons == {("good.zip", "latin.json"): "entry is not UTF-8 text",
+                       ("damaged.zip", "a.json"): "entry is damaged",
+                       ("cut.zip", None): "archive is not a complete ZIP file",
+                       ("page.zip", None): "archive is not a complete ZIP file"}
+    assert {r.member: r.body for r in entries if not r.body and not r.reason} == {
+        "late/": "", "b.txt": ""}
+    later = file_rows(spark, {"good.zip": drop["good.zip"], "new.zip": zipped({"n.json": "{}"})})
+    assert stage_archives(spark, later, root).count() == len(entries) + 1
+
+
+def test_load_from_archives_counts_what_each_gave(spark, tmp_path):
+    root = str(tmp_path / "loaded")
+    report = {r.archive: r for r in load.zip_archive_load(
+        spark, file_rows(spark, invented_drop()), root).collect()}
+    tables = load.build_tables(golden_members(spark))
+    assert tuple(report["good.zip"])[1:] == (
+        True, len(GOLDEN) + 2, 1, tables.matches.count(), tables.innings.count(),
+        tables.deliveries.count())
+    assert tuple(report["damaged.zip"])[1:] == (True, 2, 1, 0, 0, 0)
+    assert tuple(report["cut.zip"])[1:] == tuple(report["page.zip"])[1:] == (False, 0, 0, 0, 0, 0)
+    assert tuple(report["bare.zip"])[1:] == (True, 0, 0, 0, 0, 0)
