@@ -16,7 +16,11 @@ sets decide:
    size of a group, not with its square.
 4. A Jaccard estimate, corrected for registers that agree by chance, drops
    pairs far below the threshold; the rest are confirmed on their full sets.
-5. Linked documents form components; the smallest id of each is kept.
+5. Two classes in a large bucket may resemble each other and none of its hubs.
+   Where the links so far leave a large bucket in several components, its
+   classes are compared by their rarest shingles: sets this similar must share
+   one of those. Only pairs from different components are looked at.
+6. Linked documents form components; the smallest id of each is kept.
 
 Defined results: words are split at ASCII white space and lower-cased in ASCII.
 A text of fewer than five words is one shingle; a NULL or empty text has an
@@ -48,6 +52,8 @@ SMALL_BUCKET = 12
 HUBS = 4
 # Standard errors that an estimate may lie below the threshold and still be checked.
 MARGIN = 6.0
+# Places in which shingles are counted to tell the rare ones.
+COUNT_BITS = 22
 
 _VALUE_BITS = 57                       # of a 64-bit hash, seven choose the bucket
 _EMPTY = 0xFFFF
@@ -150,11 +156,15 @@ def _banded(classes: DataFrame) -> DataFrame:
     return classes.select("id", "sketch").mapInArrow(band_batches, "id bigint, bucket bigint")
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs of classes to compare: everyone with the hubs of each bucket they share."""
+def shared_buckets(classes: DataFrame) -> DataFrame:
+    """The buckets with several classes: a row per class, with the number of members."""
     banded = _banded(classes)
     sizes = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    shared = work_table(banded.join(sizes, "bucket"), "buckets")
+    return work_table(banded.join(sizes, "bucket"), "buckets")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs of classes to compare: everyone with the hubs of each bucket they share."""
     rank = shared.groupBy("id").agg(F.sum(F.log("members")).alias("rank"))
     ranked = shared.where(F.col("members") > SMALL_BUCKET).join(rank, "id")
     # The most connected class of each of a few lots; a maximum combines before the shuffle.
@@ -221,6 +231,80 @@ def full_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return likely.mapInArrow(set_batches, "id bigint, shingles binary").join(ids, "id", "left_semi")
 
 
+def split_members(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """Classes (id, component) of the large buckets that lie in several components."""
+    members = (shared.where(F.col("members") > SMALL_BUCKET).join(components, "id", "left")
+               .select("bucket", "id", F.coalesce("label", "id").alias("component")))
+    split = (members.groupBy("bucket").agg(F.min("component").alias("low"),
+                                           F.max("component").alias("high"))
+             .where("low != high"))
+    return members.join(split, "bucket", "left_semi").select("id", "component").distinct()
+
+
+def shingle_levels(sets: DataFrame) -> np.ndarray:
+    """About how common shingles are: the binary logarithm of the count in each place."""
+
+    def count_batches(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            held = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
+            places, times = np.unique(held >> np.uint64(64 - COUNT_BITS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.int32)), pa.array(times)],
+                                             names=["place", "times"])
+
+    counted = (sets.select("shingles").mapInArrow(count_batches, "place int, times bigint")
+               .groupBy("place").agg(F.floor(F.log2(F.sum("times"))).cast("tinyint").alias("level"))
+               .where("level > 0").toArrow())
+    levels = np.zeros(1 << COUNT_BITS, np.uint8)
+    levels[counted["place"].to_numpy()] = counted["level"].to_numpy()
+    return levels
+
+
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """The rarest shingles of each set, so many that similar sets have one in common.
+
+    All sets use one order, rare shingles first. ``size`` is that of the set and
+    ``after`` the number of its shingles from this one on.
+    """
+    sent = sets.sparkSession.sparkContext.broadcast(shingle_levels(sets))
+
+    def rare_batches(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            for key, component, held in zip(*(batch.column(c).to_pylist()
+                                              for c in ("id", "component", "shingles"))):
+                held = np.frombuffer(held, np.uint64)
+                # A similar set has at least the threshold's share of this one.
+                n = len(held) * (100 - THRESHOLD_PERCENT) // 100 + 1
+                order = np.argsort(sent.value[held >> np.uint64(64 - COUNT_BITS)], kind="stable")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(held[order[:n]].view(np.int64)), pa.array(np.full(n, key)),
+                     pa.array(np.full(n, component)), pa.array(np.full(n, len(held))),
+                     pa.array(len(held) - np.arange(n))],
+                    names=["shingle", "id", "component", "size", "after"])
+
+    return sets.select("id", "component", "shingles").mapInArrow(
+        rare_batches, "shingle bigint, id bigint, component bigint, size bigint, after bigint")
+
+
+def pairs_across(sets: DataFrame) -> DataFrame:
+    """All pairs of ``sets`` from different components that can reach the threshold."""
+    rare = work_table(rare_shingles(sets), "rare")
+    # One side leaves out the shingle's most frequent component, so a large component is
+    # never paired with itself.
+    main = (rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("most"),
+                                    F.count(F.lit(1)).alias("components"))
+            .where("components > 1").select("shingle", F.col("most.component").alias("main")))
+    others = rare.join(main, "shingle").where("component != main").drop("main")
+    # The first shingle two sets share leaves them no more in common than follows it.
+    left, right = others.alias("l"), rare.alias("r")
+    reach = (F.least("l.after", "r.after") * (100 + THRESHOLD_PERCENT)
+             >= (F.col("l.size") + F.col("r.size")) * THRESHOLD_PERCENT)
+    pairs = left.join(right, (F.col("l.shingle") == F.col("r.shingle"))
+                      & (F.col("l.component") != F.col("r.component")) & reach)
+    return pairs.select(F.least("l.id", "r.id").alias("a"),
+                        F.greatest("l.id", "r.id").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Per document: its number of shingles, its component's smallest id, and whether it is kept."""
     sketches = work_table(sketch_documents(documents), "sketches")
@@ -228,12 +312,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # The first document of each class of equal sets stands for it.
     classes = work_table(known.groupBy("fingerprint", "sketch").agg(F.min("doc_id").alias("id")),
                          "classes")
-    likely = work_table(_filter_pairs(_attach(candidate_pairs(classes), classes, "sketch"),
+    shared = shared_buckets(classes)
+    likely = work_table(_filter_pairs(_attach(candidate_pairs(shared), classes, "sketch"),
                                       _similar_sketches), "likely")
     involved = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = work_table(full_sets(documents, involved), "sets")
     links = work_table(_filter_pairs(_attach(likely, sets, "shingles"), _similar_sets), "links")
     components = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    split = work_table(split_members(shared, components), "split")
+    sets = work_table(full_sets(documents, split.select("id")).join(split, "id"), "sets")
+    likely = _filter_pairs(_attach(pairs_across(sets), classes, "sketch"), _similar_sketches)
+    missed = _filter_pairs(_attach(likely, sets, "shingles"), _similar_sets)
+    components = connected_components(
+        components.select(F.col("id").alias("src"), F.col("label").alias("dst")).union(missed))
     found = (classes.join(components, "id", "left")
              .select("fingerprint", F.coalesce("label", "id").alias("component")))
     return (sketches.join(found, "fingerprint", "left")

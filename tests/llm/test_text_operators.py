@@ -285,6 +285,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert kept == {i for i, (_, label) in expected.items() if i == label}
 
 
+def test_near_copies_are_found_among_texts_with_one_long_preamble(spark):
+    # All texts share 400 words, too few to be near copies; only the two of each pair are.
+    texts = {i: " ".join([prose(0, 400), prose(1000 + i // 2, 6), prose(i + 1, 35)]) for i in range(80)}
+    docs = spark.createDataFrame([(i, t, "", "", 0, "") for i, t in texts.items()], DDL)
+    got = {i: r["component_id"] for i, r in by_id(near_duplicates.near_duplicates(docs)).items()}
+    expected = {i: label for i, (_, label) in plain_components(texts).items()}
+    assert got == expected == {i: i - i % 2 for i in texts}
+
+
 def test_near_duplicates_of_an_empty_table(empty_docs):
     assert near_duplicates.near_duplicates(empty_docs).count() == 0
 
