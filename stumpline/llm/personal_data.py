@@ -7,8 +7,14 @@ much a word tells is estimated from the corpus: of all documents that hold the
 word, how many hold the protected value near it? The pointwise mutual
 information of word and value, divided by the information content of the
 value, is 1 when the word occurs only together with it and about 0 when the
-two are independent. Words above ``DISCLOSURE`` in at least ``MIN_DOCUMENTS``
-documents are added to the spans to be cleaned.
+two are independent. Words above ``DISCLOSURE`` are added to the spans to be
+cleaned.
+
+Most values stand in one or two documents, so rare words count too. One
+imagined document, in which the word has the value only by chance, is added to
+each estimate: the fewer documents there are, the closer their word must be to
+the value. A person with several addresses or numbers is found by what these have
+in common: the mail domain, network or first digits, and the kind of value.
 
 Word counts cover all documents. Only words that stand beside some protected
 value are counted; a filter of fixed size tells the workers which may be.
@@ -35,7 +41,6 @@ from .common import FILTER_BITS, key_filter, read_table, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
 DISCLOSURE = 0.9
-MIN_DOCUMENTS = 3
 NEAR_WORDS = 8
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -110,20 +115,31 @@ def term_key(word: str) -> int:
     return int(np.uint64(xxhash.xxh64_intdigest(word.lower())).astype(np.int64))
 
 
+def entities(kind: str, value: str) -> list[int]:
+    """What a word near ``value`` may reveal: the value, a wider group of such values, its kind."""
+    if kind in ("email", "ip"):
+        value = value.lower()
+        wider = value.split("@")[-1] if kind == "email" else ".".join(value.split(".")[:2])
+    else:
+        value = _NOT_DIGITS.sub("", value)
+        # Card numbers begin with their issuer, phone numbers with country and area.
+        wider = value[:6 if kind == "card" else 5]
+    return [term_key(f"{kind}:{value}"), term_key(f"{kind} group:{wider}"), term_key(kind)]
+
+
 def near_terms(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """The words around each span, with the span's value as the entity they may reveal."""
+    """The words around each span, with the entities they may reveal."""
     out = []
     for kind, start, end in spans:
-        value = text[start:end].lower() if kind in ("email", "ip") else _NOT_DIGITS.sub(
-            "", text[start:end])
-        entity = term_key(f"{kind}:{value}")
+        known = entities(kind, text[start:end])
         # A word and what parts it from the next rarely take more than 25 characters.
         reach = 25 * NEAR_WORDS
         left = list(_WORD.finditer(text, max(0, start - reach), start))[-NEAR_WORDS:]
         right = list(_WORD.finditer(text, end, end + reach))[:NEAR_WORDS]
         out += [{"entity": entity, "term": term_key(m.group()), "start": m.start(), "end": m.end()}
                 for m in left + right
-                if not any(a < m.end() and m.start() < b for _, a, b in spans)]
+                if not any(a < m.end() and m.start() < b for _, a, b in spans)
+                for entity in known]
     return out
 
 
@@ -186,32 +202,29 @@ def count_documents(documents: DataFrame, terms: DataFrame) -> DataFrame:
     return counted.groupBy("term").agg(F.sum("documents").alias("term_documents"))
 
 
-def revealing_terms(documents: DataFrame, found: DataFrame, disclosure: float = DISCLOSURE,
-                    min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Pairs of a protected value (entity) and a word that discloses it."""
+def revealing_terms(documents: DataFrame, found: DataFrame,
+                    disclosure: float = DISCLOSURE) -> DataFrame:
+    """Pairs of an entity and a word that discloses it."""
     near = found.where("doc_id IS NOT NULL").select(
         "doc_id", F.explode(F.array_distinct(F.transform("near", lambda n: F.struct(
             n["entity"].alias("entity"), n["term"].alias("term"))))).alias("n"))
     together = work_table(
-        near.groupBy("n.entity", "n.term").agg(F.count(F.lit(1)).alias("together"))
-        .where(F.col("together") >= min_documents), "together")
+        near.groupBy("n.entity", "n.term").agg(F.count(F.lit(1)).alias("together")), "together")
     holders = (found.select(F.explode(F.array_distinct(F.transform(
         "near", lambda n: n["entity"]))).alias("entity"))
         .groupBy("entity").agg(F.count(F.lit(1)).alias("entity_documents")))
     counts = count_documents(documents, together.select("term").distinct())
-    total = F.lit(float(max(found.count(), 1)))
-    content = F.log(total / F.col("entity_documents"))
-    shared = F.log(total * F.col("together")
-                   / (F.col("term_documents") * F.col("entity_documents")))
+    chance = F.col("entity_documents") / F.lit(float(max(found.count(), 1)))
+    content = -F.log(chance)
+    shared = content + F.log((F.col("together") + chance) / (F.col("term_documents") + 1))
     return (together.join(holders, "entity").join(counts, "term")
             .where((content > 0) & (shared >= content * disclosure)).select("entity", "term"))
 
 
-def personal_data(documents: DataFrame, disclosure: float = DISCLOSURE,
-                  min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def personal_data(documents: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Per document: ``base`` spans found by form and ``added`` spans of revealing words."""
     found = work_table(find_base(documents), "personal")
-    revealing = revealing_terms(documents, found, disclosure, min_documents)
+    revealing = revealing_terms(documents, found, disclosure)
     near = found.where("doc_id IS NOT NULL").select("doc_id", F.explode("near").alias("n"))
     added = (near.select("doc_id", "n.*").join(revealing, ["entity", "term"], "left_semi")
              .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(

@@ -210,6 +210,21 @@ def test_words_that_give_a_value_away_are_added(spark):
     assert cleaned[10]["text"] == others[0][1]
 
 
+def added_words(spark, texts: list[str]) -> dict:
+    """The words added in each text, among many texts without personal data."""
+    texts = texts + [prose(i, 10) for i in range(1500)]
+    docs = spark.createDataFrame(rows(texts), DDL)
+    return {i: [texts[i][s["start"]:s["end"]] for s in r["added"]]
+            for i, r in by_id(personal_data.personal_data(docs)).items() if r["added"]}
+
+
+def test_a_name_beside_a_number_in_one_document_is_added(spark):
+    # Names and numbers are made up for the test.
+    texts = [f"{prose(1, 9)} Quillon +1 (555) 010-9999 {prose(2, 9)}",
+             *[f"{prose(i, 9)} Zanzibar {i}@example.org {prose(i + 9, 9)}" for i in (3, 4)]]
+    assert added_words(spark, texts) == {0: ["Quillon"], 1: ["Zanzibar"], 2: ["Zanzibar"]}
+
+
 # ---- mixing ----------------------------------------------------------------
 
 def test_mix_meets_its_targets_and_repeats_itself(spark):
