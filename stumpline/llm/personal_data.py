@@ -8,7 +8,8 @@ word, how many hold the protected value near it? The pointwise mutual
 information of word and value, divided by the information content of the
 value, is 1 when the word occurs only together with it and about 0 when the
 two are independent. Words above ``DISCLOSURE`` are added to the spans to be
-cleaned.
+cleaned, wherever they stand: a name tells as much further on, or in another
+document.
 
 Most values stand in one or two documents, so rare words count too. One
 imagined document, in which the word has the value only by chance, is added to
@@ -20,8 +21,8 @@ Word counts cover all documents. Only words that stand beside some protected
 value are counted; a filter of fixed size tells the workers which may be.
 
 Defined results: a NULL or empty text has no spans. Spans are in code points,
-end exclusive. Repeated rows each get their own result. Rows without
-``doc_id`` get their base spans only. Other columns are ignored.
+end exclusive. Repeated rows each get their own result. Other columns are
+ignored.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ _WORD = re.compile(r"[^\W\d_]{3,}")
 _NOT_DIGITS = re.compile(r"[^0-9]")
 
 _SPAN = "struct<kind:string,start:int,end:int>"
-_CONTEXT = "struct<entity:bigint,term:bigint,start:int,end:int>"
+_CONTEXT = "struct<entity:bigint,term:bigint>"
 
 
 def find_emails(text: str) -> Iterator[tuple[int, int]]:
@@ -136,7 +137,7 @@ def near_terms(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
         reach = 25 * NEAR_WORDS
         left = list(_WORD.finditer(text, max(0, start - reach), start))[-NEAR_WORDS:]
         right = list(_WORD.finditer(text, end, end + reach))[:NEAR_WORDS]
-        out += [{"entity": entity, "term": term_key(m.group()), "start": m.start(), "end": m.end()}
+        out += [{"entity": entity, "term": term_key(m.group())}
                 for m in left + right
                 if not any(a < m.end() and m.start() < b for _, a, b in spans)
                 for entity in known]
@@ -148,21 +149,33 @@ def find_base(documents: DataFrame) -> DataFrame:
 
     def find_batches(batches: Iterator[pa.RecordBatch]):
         span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-        context = pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int32()),
-                             ("end", pa.int32())])
+        context = pa.struct([("entity", pa.int64()), ("term", pa.int64())])
         for batch in batches:
             texts = [t.decode() for t in text_bytes(batch)]
             spans = [base_spans(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"),
+                [batch.column("doc_id"), batch.column("text_key"),
                  pa.array([[dict(zip(("kind", "start", "end"), s)) for s in found]
                            for found in spans], pa.list_(span)),
                  pa.array([near_terms(t, found) if found else [] for t, found in zip(texts, spans)],
                           pa.list_(context))],
-                names=["doc_id", "base", "near"])
+                names=["doc_id", "text_key", "base", "near"])
 
-    return documents.select("doc_id", "text").mapInArrow(
-        find_batches, f"doc_id bigint, base array<{_SPAN}>, near array<{_CONTEXT}>")
+    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        find_batches, f"doc_id bigint, text_key bigint, base array<{_SPAN}>, near array<{_CONTEXT}>")
+
+
+class _Keys(dict):
+    """The key of each word, or None if the filter rules it out."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    def __missing__(self, word: str) -> int | None:
+        key = term_key(word)
+        place = key % FILTER_BITS
+        self[word] = key = key if self.bits[place >> 3] >> (place & 7) & 1 else None
+        return key
 
 
 def count_documents(documents: DataFrame, terms: DataFrame) -> DataFrame:
@@ -170,18 +183,7 @@ def count_documents(documents: DataFrame, terms: DataFrame) -> DataFrame:
     sent = documents.sparkSession.sparkContext.broadcast(key_filter(terms))
 
     def count_batches(batches: Iterator[pa.RecordBatch]):
-        bits = sent.value
-
-        class Keys(dict):
-            """The key of each word, or None if the filter rules it out."""
-
-            def __missing__(self, word):
-                key = term_key(word)
-                place = key % FILTER_BITS
-                self[word] = key = key if bits[place >> 3] >> (place & 7) & 1 else None
-                return key
-
-        keys, counts = Keys(), Counter()
+        keys, counts = _Keys(sent.value), Counter()
 
         def flush():
             out = pa.RecordBatch.from_arrays(
@@ -204,10 +206,8 @@ def count_documents(documents: DataFrame, terms: DataFrame) -> DataFrame:
 
 def revealing_terms(documents: DataFrame, found: DataFrame,
                     disclosure: float = DISCLOSURE) -> DataFrame:
-    """Pairs of an entity and a word that discloses it."""
-    near = found.where("doc_id IS NOT NULL").select(
-        "doc_id", F.explode(F.array_distinct(F.transform("near", lambda n: F.struct(
-            n["entity"].alias("entity"), n["term"].alias("term"))))).alias("n"))
+    """The words that disclose some entity."""
+    near = found.select(F.explode(F.array_distinct("near")).alias("n"))
     together = work_table(
         near.groupBy("n.entity", "n.term").agg(F.count(F.lit(1)).alias("together")), "together")
     holders = (found.select(F.explode(F.array_distinct(F.transform(
@@ -218,20 +218,51 @@ def revealing_terms(documents: DataFrame, found: DataFrame,
     content = -F.log(chance)
     shared = content + F.log((F.col("together") + chance) / (F.col("term_documents") + 1))
     return (together.join(holders, "entity").join(counts, "term")
-            .where((content > 0) & (shared >= content * disclosure)).select("entity", "term"))
+            .where((content > 0) & (shared >= content * disclosure)).select("term").distinct())
+
+
+def find_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place where one of ``terms`` stands outside the base spans."""
+    sent = documents.sparkSession.sparkContext.broadcast(key_filter(terms))
+
+    def find_batches(batches: Iterator[pa.RecordBatch]):
+        keys = _Keys(sent.value)
+        for batch in batches:
+            out = []
+            for doc_id, text_key, text in zip(batch.column("doc_id").to_pylist(),
+                                              batch.column("text_key").to_pylist(), text_bytes(batch)):
+                text = text.decode()
+                if not any(keys[w] is not None for w in set(_WORD.findall(text))):
+                    continue
+                spans = base_spans(text)
+                out += [(doc_id, text_key, keys[m.group()], *m.span()) for m in _WORD.finditer(text)
+                        if keys[m.group()] is not None
+                        and not any(a < m.end() and m.start() < b for _, a, b in spans)]
+            if len(keys) > 1_000_000:
+                keys.clear()
+            columns = zip(*out) if out else [[]] * 5
+            kinds = [pa.int64()] * 3 + [pa.int32()] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                             names=["doc_id", "text_key", "term", "start", "end"])
+
+    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        find_batches, "doc_id bigint, text_key bigint, term bigint, start int, end int").join(
+        terms, "term", "left_semi")
 
 
 def personal_data(documents: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Per document: ``base`` spans found by form and ``added`` spans of revealing words."""
     found = work_table(find_base(documents), "personal")
-    revealing = revealing_terms(documents, found, disclosure)
-    near = found.where("doc_id IS NOT NULL").select("doc_id", F.explode("near").alias("n"))
-    added = (near.select("doc_id", "n.*").join(revealing, ["entity", "term"], "left_semi")
-             .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(
+    revealing = work_table(revealing_terms(documents, found, disclosure), "revealing")
+    # Rows may share an id, so the text tells them apart.
+    added = (find_terms(documents, revealing)
+             .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+             .agg(F.sort_array(F.collect_set(F.struct(
                  F.lit("term").alias("kind"), "start", "end"))).alias("added")))
+    same = (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
     none = F.array().cast(f"array<{_SPAN}>")
-    return found.select("doc_id", "base").join(added, "doc_id", "left").withColumn(
-        "added", F.coalesce("added", none))
+    return found.join(added, same, "left").select(
+        "doc_id", "base", F.coalesce("added", none).alias("added"))
 
 
 def sanitise(documents: DataFrame, spans: DataFrame) -> DataFrame:

@@ -225,6 +225,13 @@ def test_a_name_beside_a_number_in_one_document_is_added(spark):
     assert added_words(spark, texts) == {0: ["Quillon"], 1: ["Zanzibar"], 2: ["Zanzibar"]}
 
 
+def test_a_revealing_name_is_added_wherever_it_stands(spark):
+    # Names and numbers are made up for the test.
+    texts = [*[f"{prose(i, 9)} Quillon +1 (555) 010-9999 {prose(i + 9, 20)} Quillon" for i in range(3)],
+             f"{prose(50, 9)} quillon {prose(51, 9)}"]
+    assert added_words(spark, texts) == {**{i: ["Quillon"] * 2 for i in range(3)}, 3: ["quillon"]}
+
+
 # ---- mixing ----------------------------------------------------------------
 
 def test_mix_meets_its_targets_and_repeats_itself(spark):
