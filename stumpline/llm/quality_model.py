@@ -18,8 +18,8 @@ is everywhere makes one shard much larger than the others.
 A document's perplexity is judged against its own language: the limit is a
 quantile of the perplexities of trusted documents in that language, with some
 slack. A model knows its own text too well, so a fifth of the trusted documents
-is left out of the counts and sets the limits. Languages with too few of those
-use the limit over all.
+is left out of the counts and sets the limits, at least one in each language.
+Only languages without trusted text use the limit over all.
 
 Words are split at ASCII white space and lower-cased in ASCII. N-grams are
 known by hashes: an unknown one is mistaken for a known one about once in 8,000.
@@ -46,7 +46,6 @@ from .common import key_filter, read_table, rows_by_filter, text_bytes
 ORDER = 2
 QUANTILE = 0.95
 SLACK = 1.5
-MIN_TRUSTED = 30
 MIN_SHARDS = 16
 SHARD_NGRAMS = 1 << 19
 BATCH_BYTES = 1 << 24
@@ -256,23 +255,35 @@ def perplexities(documents: DataFrame, model: DataFrame, unknown: float,
                 -F.coalesce(per_word, F.lit(unknown)))).alias("perplexity")))
 
 
+def split_trusted(documents: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The trusted documents, and whether each sets limits (``sets_limit``) or is counted."""
+    # A text without words has no perplexity to set a limit with.
+    known = (documents.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+             .select("doc_id", "lang").join(trusted, "doc_id", "left_semi")
+             .withColumn("place", F.xxhash64("doc_id")))
+    first = known.groupBy(F.col("lang").alias("_lang")).agg(F.min("place").alias("first"))
+    sets_limit = (F.pmod("place", F.lit(5)) == 0) | (F.col("place") == F.col("first"))
+    return work_table(
+        known.join(F.broadcast(first), F.col("lang").eqNullSafe(F.col("_lang")))
+        .groupBy("doc_id").agg(F.max(sets_limit).alias("sets_limit")), "trusted")
+
+
 def judge_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QUANTILE,
                   slack: float = SLACK) -> DataFrame:
     """Perplexity of every document, the limit of its language, and whether it is kept."""
-    sets_limit = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    trained = train(documents, trusted.where(~sets_limit))
+    trusted = split_trusted(documents, trusted)
+    trained = train(documents, trusted.where("NOT sets_limit").select("doc_id"))
     if trained is None:
         return documents.select(
             "doc_id", "lang", F.lit(None).cast("double").alias("perplexity"),
             F.lit(None).cast("double").alias("limit"),
             F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)).alias("kept"))
     scored = work_table(perplexities(documents, *trained), "perplexities")
-    known = (scored.join(trusted.where(sets_limit), "doc_id", "left_semi")
+    known = (scored.join(trusted.where("sets_limit"), "doc_id", "left_semi")
              .where("perplexity IS NOT NULL"))
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit")
     overall = known.agg(limit).first()[0]
-    limits = (known.groupBy(F.col("lang").alias("_lang")).agg(limit, F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") >= MIN_TRUSTED).drop("n"))
+    limits = known.groupBy(F.col("lang").alias("_lang")).agg(limit)
     return (scored.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")
             .select("doc_id", "lang", "perplexity",
                     F.coalesce("limit", F.lit(overall).cast("double")).alias("limit"))

@@ -151,6 +151,16 @@ def test_perplexities_match_the_textbook_recursion(spark, order):
                        sequential_perplexities(trusted, texts, order), rtol=1e-5)
 
 
+def test_a_language_with_few_trusted_documents_has_its_own_limit(spark):
+    rare = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(8)]
+    texts = [(i, prose(i), "en") for i in range(300)] + [(300 + i, t, "de") for i, t in enumerate(rare)]
+    docs = spark.createDataFrame([*texts, (400, prose(400), "fr")], "doc_id bigint, text string, lang string")
+    trusted = docs.where("doc_id < 304").select("doc_id")
+    found = by_id(quality_model.judge_quality(docs, trusted))
+    assert found[300]["limit"] > found[400]["limit"] > 0
+    assert all(found[i]["kept"] for i in range(300, 308))
+
+
 def test_quality_model_keeps_prose_and_drops_symbols(spark, odd_docs):
     clean = [(i, prose(i), "en", "s", 0, "") for i in range(300, 380)]
     junk = [(i, re.sub(" ", "%%#| ", prose(i)).upper(), "en", "s", 0, "") for i in range(400, 410)]
