@@ -33,7 +33,7 @@ from ..schemas import TABLE_DDL
 from ..session import scratch_path, work_table
 from ..sources.documents import (MEMBER_KEY, ball_count, distinct_members, innings_ball_counts,
                                  innings_count, loadable_documents, over_ball_counts,
-                                 parse_members, prefix_sums, rejected_members)
+                                 parse_members, prefix_sums, rejected_members, spread)
 from ..sources.archives import readable_members, stage_archives
 from ..sources.store import BatchLog, TableStore, path_exists
 from ..sources.tables import MEMBERS_FILE, TABLE_FILES, dataset_path, read_archive_files, read_members
@@ -56,10 +56,10 @@ class ParsedLoad:
 def parse_distinct(members: DataFrame) -> DataFrame:
     """Parsed, classified and deduplicated members, kept as a work table.
 
-    Parsing runs where the members were read. The work table stores documents
-    by column, so each later job reads only the fields it needs.
+    The work table stores documents by column, so each later job reads only
+    the fields it needs.
     """
-    parsed = work_table(parse_members(members).drop("body"), "parsed")
+    parsed = work_table(parse_members(spread(members)).drop("body"), "parsed")
     return distinct_members(parsed)
 
 
@@ -282,7 +282,8 @@ def build_tables(members: DataFrame) -> LoadedTables:
 def tables_of(load: ParsedLoad) -> LoadedTables:
     """The four tables and the quarantine of parsed members."""
     accepted = accepted_players(load)
-    resolved = resolve_names(ball_rows(load), accepted)
+    # Balls are read twice, for their names and for the table, but unnested once.
+    resolved = resolve_names(work_table(ball_rows(load), "balls"), accepted)
     return LoadedTables(players_table(accepted), matches_table(load), innings_table(load),
                         deliveries_table(resolved), load.quarantine)
 

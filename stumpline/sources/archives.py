@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import lzma
 import struct
 import sys
 import zipfile
@@ -61,8 +62,8 @@ def _entries(path: str, archive_time: dt.datetime, content: bytes) -> Iterator[t
             body = archive.read(info).decode("utf-8")
         except UnicodeDecodeError:
             reason = "entry is not UTF-8 text"
-        except (zipfile.BadZipFile, zlib.error, EOFError, struct.error, ValueError, OSError,
-                NotImplementedError, RuntimeError):
+        except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, struct.error, ValueError,
+                OSError, NotImplementedError, RuntimeError):
             reason = "entry is damaged"
         yield path, pos, info.filename, _entry_time(info, archive_time), body, reason
 

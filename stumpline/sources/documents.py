@@ -40,19 +40,26 @@ _WRAPPED = f"x ARRAY<STRUCT<{DOCUMENT_SCHEMA}>>, done BOOLEAN, {CORRUPT_COLUMN}
 _STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
            "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A counted kind of extras whose value is not a whole number.
-_WRONG_EXTRAS = r'"(wides|noballs|byes|legbyes|penalty)"\s*:\s*(?!(-?[0-9]+|null)\s*[,}])'
+# The kinds of extras that are counted; other members of the object are ignored.
+_EXTRAS = f"wides BIGINT, noballs BIGINT, byes BIGINT, legbyes BIGINT, {CORRUPT_COLUMN} STRING"
 
 
 def _has_wrong_extras(doc: Column) -> Column:
-    """Whether any ball's extras object holds something other than whole numbers."""
-    wrong = lambda ball: F.ltrim(ball["extras"]).startswith("{") & ball["extras"].rlike(_WRONG_EXTRAS)
+    """Whether a counted kind of any ball's extras is something other than a whole number."""
+    wrong = lambda ball: (F.ltrim(ball["extras"]).startswith("{")
+                          & F.from_json(ball["extras"], _EXTRAS, _STRICT)[CORRUPT_COLUMN].isNotNull())
     found = F.exists(doc["innings"], lambda i: F.coalesce(F.exists(i["overs"], lambda o: F.coalesce(
         F.exists(o["deliveries"], lambda b: F.coalesce(wrong(b), F.lit(False))), F.lit(False))),
         F.lit(False)))
     return F.coalesce(found, F.lit(False))
 
 
+def spread(members: DataFrame) -> DataFrame:
+    """Members of a few files over all cores, as one file is read in one task."""
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    return members.repartition(cores) if len(members.inputFiles()) < cores else members
+
+
 def parse_members(members: DataFrame) -> DataFrame:
     """Parse every member body and mark it loadable or give the reason it is not.
 
@@ -119,9 +126,10 @@ def ball_count(doc: Column) -> Column:
 
 
 def prefix_sums(counts: Column) -> Column:
-    """Exclusive running sums of an integer list: [a, b, c] -> [0, a, a+b].
+    """Running sums of an integer list from 0: [a, b, c] -> [0, a, a+b, a+b+c].
 
-    Lists here are the innings of a match or the overs of an innings, so the
-    quadratic form stays cheap.
+    The list is read once; an expression inside the lambda would be evaluated
+    anew for each element.
     """
-    return F.transform(counts, lambda _, i: _sum_ints(F.slice(counts, 1, i)))
+    return F.aggregate(counts, F.array(F.lit(0)),
+                       lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)))

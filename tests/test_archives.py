@@ -7,10 +7,11 @@ import io
 import json
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from stumpline.plans import load
-from stumpline.sources.archives import read_archives, stage_archives
+from stumpline.sources.archives import archive_entries, read_archives, stage_archives
 
 from .test_load import GOLDEN, golden_members
 
@@ -98,3 +99,21 @@ def test_load_from_archives_counts_what_each_gave(spark, tmp_path):
     assert tuple(report["damaged.zip"])[1:] == (True, 2, 1, 0, 0, 0)
     assert tuple(report["cut.zip"])[1:] == tuple(report["page.zip"])[1:] == (False, 0, 0, 0, 0, 0)
     assert tuple(report["bare.zip"])[1:] == (True, 0, 0, 0, 0, 0)
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2,
+                                    zipfile.ZIP_LZMA])
+def test_damaged_entries_of_every_method_are_set_aside(spark, method):
+    """The damage is made up: bytes in the middle of one entry's data are overwritten."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", method) as archive:
+        archive.writestr("bad.json", " ".join(str(i * i) for i in range(3000)))
+        archive.writestr("good.json", "{}")
+        size = archive.getinfo("bad.json").compress_size
+    content = bytearray(out.getvalue())
+    for start in (40, 60, size // 2):
+        content[start:start + 20] = b"\xa7" * 20
+    files = spark.createDataFrame([("a.zip", dt.datetime(2024, 1, 1), bytes(content))],
+                                  "path string, modificationTime timestamp, content binary")
+    found = {r.member: r.reason for r in archive_entries(files).collect()}
+    assert found == {"good.json": None, "bad.json": "entry is damaged"}

@@ -228,6 +228,17 @@ def test_malformed_bodies_are_quarantined(spark):
     assert reasons == {i: None if i < len(good) else "malformed" for i in range(len(rows))}
 
 
+@pytest.mark.parametrize("extras", ['{"penalty": 1.5}', '{"other": {"wides": "x"}}', '{"wides": 2, "penalty": []}'])
+def test_members_of_extras_that_are_not_counted_never_reject(spark, extras):
+    body = ('{"innings":[{"overs":[{"over":0,"deliveries":[{"batter":"A","extras":%s}]}]}]}' % extras)
+    members = spark.createDataFrame([("a.zip", 0, "1.json", None, body)],
+                                    "archive string, member_pos bigint, member string, "
+                                    "modified timestamp, body string")
+    tables = load.build_tables(members)
+    assert tables.quarantine.count() == 0
+    assert [r.wides for r in tables.deliveries.collect()] == [2 if "2" in extras else 0]
+
+
 def test_late_documents_match_python(spark, sf001):
     from .sequential_load import classify
     members = read_members(spark, sf001)
