@@ -150,6 +150,29 @@ def innings_table(load: ParsedLoad) -> DataFrame:
         F.col("match_id").cast("bigint").alias("match_id"))
 
 
+def ball_values(d: Column) -> list[Column]:
+    """What a ball says of itself, with defaults for what it leaves out and names as written."""
+    first_wicket = F.get(d["wickets"], 0)
+    has_wicket = F.coalesce(d["wickets"].isNotNull() & (F.size(d["wickets"]) > 0), F.lit(False))
+    wides = extras_member(d["extras"], "wides")
+    no_balls = extras_member(d["extras"], "noballs")
+    byes = extras_member(d["extras"], "byes")
+    leg_byes = extras_member(d["extras"], "legbyes")
+    return [
+        name_of(d["batter"]).alias("batter_name"),
+        d["bowler"].alias("bowler_name"),
+        d["non_striker"].alias("non_striker_name"),
+        int_or_zero(d["runs"]["batter"]).alias("runs_batter"),
+        wides.alias("wides"), no_balls.alias("no_balls"), byes.alias("byes"),
+        leg_byes.alias("leg_byes"),
+        (wides + no_balls + byes + leg_byes).alias("runs_extra"),
+        int_or_zero(d["runs"]["total"]).alias("runs_total"),
+        has_wicket.alias("wicket"),
+        F.when(has_wicket, text_or_empty(first_wicket["kind"])).alias("wicket_kind"),
+        F.when(has_wicket, first_wicket["player_out"]).alias("player_out_name"),
+        F.when(has_wicket, F.get(first_wicket["fielders"], 0)["name"]).alias("fielder_name")]
+
+
 def ball_rows(load: ParsedLoad) -> DataFrame:
     """Balls with ids, parent ids and the names as written, before resolution.
 
@@ -171,29 +194,10 @@ def ball_rows(load: ParsedLoad) -> DataFrame:
         (F.col("_base") + F.get("_over_off", F.col("opos"))).alias("_base"),
         F.coalesce(F.col("ov.over"), F.lit(0.0)).alias("over"),
         F.posexplode(F.col("ov.deliveries")).alias("bpos", "d"))
-    d = F.col("d")
-    first_wicket = F.get(d["wickets"], 0)
-    has_wicket = F.coalesce(d["wickets"].isNotNull() & (F.size(d["wickets"]) > 0), F.lit(False))
-    wides = extras_member(d["extras"], "wides")
-    no_balls = extras_member(d["extras"], "noballs")
-    byes = extras_member(d["extras"], "byes")
-    leg_byes = extras_member(d["extras"], "legbyes")
     return balls.select(
         (F.col("_base") + F.col("bpos")).cast("bigint").alias("id"),
-        name_of(d["batter"]).alias("batter_name"),
-        d["bowler"].alias("bowler_name"),
-        d["non_striker"].alias("non_striker_name"),
-        "over",
-        int_or_zero(d["runs"]["batter"]).alias("runs_batter"),
-        wides.alias("wides"), no_balls.alias("no_balls"), byes.alias("byes"),
-        leg_byes.alias("leg_byes"),
-        (wides + no_balls + byes + leg_byes).alias("runs_extra"),
-        int_or_zero(d["runs"]["total"]).alias("runs_total"),
+        "over", *ball_values(F.col("d")),
         F.col("inning_id").cast("bigint").alias("inning_id"),
-        has_wicket.alias("wicket"),
-        F.when(has_wicket, text_or_empty(first_wicket["kind"])).alias("wicket_kind"),
-        F.when(has_wicket, first_wicket["player_out"]).alias("player_out_name"),
-        F.when(has_wicket, F.get(first_wicket["fielders"], 0)["name"]).alias("fielder_name"),
         F.col("match_id").cast("bigint").alias("match_id"))
 
 
