@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import count_if, is_legal_ball
+from ..functions.columns import count_if, is_legal_ball, percent_rounded
 from ..sources.tables import Warehouse
 
 
@@ -47,6 +47,27 @@ def over_progression(deliveries: DataFrame) -> DataFrame:
         .alias("cumulative_wickets"))
 
 
+def chase_win_chances(deliveries: DataFrame, innings: DataFrame, matches: DataFrame) -> DataFrame:
+    """Share of chases won from each state of play: overs left, wickets lost, runs needed.
+
+    The state after each over of a chase counts while overs are left and runs
+    needed; runs are taken in bands of ten.
+    """
+    decided = matches.where("winner <> ''").select(F.col("id").alias("match_id"), "gender", "winner")
+    chases = (innings.where("target_runs > 0").join(decided, "match_id")
+              .select(F.col("id").alias("inning_id"), "gender", "target_overs", "target_runs",
+                      (F.col("winner") == F.coalesce("team", F.lit(""))).alias("won")))
+    states = over_progression(deliveries).where("over IS NOT NULL").join(chases, "inning_id").select(
+        "gender", (F.ceil("target_overs") - F.col("over") - 1).cast("double").alias("overs_left"),
+        F.col("cumulative_wickets").alias("wickets_lost"),
+        (F.col("target_runs") - F.col("cumulative_runs")).alias("needed"), "won")
+    band = (F.floor(F.col("needed") / 10) * 10).cast("bigint")
+    return (states.where("overs_left > 0 AND needed > 0")
+            .groupBy("gender", "overs_left", "wickets_lost", band.alias("needed_band"))
+            .agg(F.count(F.lit(1)).alias("chases"), count_if(F.col("won")).alias("won"))
+            .withColumn("win_share", percent_rounded(F.col("won"), F.col("chases"))))
+
+
 def powerplay_scores(deliveries: DataFrame, innings: DataFrame, last_over: int = 6) -> DataFrame:
     """Runs, wickets and legal balls in the first six overs of each innings."""
     early = (deliveries.where(F.col("over") < last_over)
@@ -65,6 +86,11 @@ def run_innings_totals(spark: SparkSession, base: str) -> DataFrame:
     return innings_totals(w.innings, w.deliveries)
 
 
+def run_chase_win_chances(spark: SparkSession, base: str) -> DataFrame:
+    w = Warehouse(spark, base)
+    return chase_win_chances(w.deliveries, w.innings, w.matches)
+
+
 def run_over_progression(spark: SparkSession, base: str) -> DataFrame:
     return over_progression(Warehouse(spark, base).deliveries)
 
