@@ -37,9 +37,9 @@ class ChunkIds(dict):
     Several tokenizers can share the chunks; each has its own ids for them.
     """
 
-    def __init__(self, *encoders: Callable[[str], list[int]]):
+    def __init__(self, *encoders: Callable[[str], list[int]], memory: int = MEMORY_BYTES):
         super().__init__()
-        self.encoders = encoders
+        self.encoders, self.memory = encoders, memory
         self.forget()
 
     def forget(self) -> None:
@@ -59,7 +59,7 @@ class ChunkIds(dict):
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each tokenizer the ids of all texts in one array, and how many each text has."""
-        if self.held > MEMORY_BYTES:
+        if self.held > self.memory:
             self.forget()
         chunks = list(map(CHUNK.findall, texts))
         ends = np.cumsum([0, *map(len, chunks)])

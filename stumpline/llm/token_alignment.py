@@ -21,6 +21,7 @@ or no ``doc_id`` are documents of their own. Other columns are ignored.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from ..session import work_table
 from .common import read_table
 from .piece_coding import PieceCoder, piece_model
-from .pieces import ChunkIds, PieceBytes, spread, text_groups
+from .pieces import MEMORY_BYTES, ChunkIds, PieceBytes, spread, text_groups
 
 PIECE_ENDS = 1 << 15
 HOT_PAIRS = 1_000_000
@@ -40,6 +41,9 @@ HOT_PAIRS = 1_000_000
 ID_BITS = 20
 COMMA, BAR, SEMICOLON = range(3)
 
+# One word with the space before it, which the tokenizer never splits before merging.
+_WORD = re.compile(" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
+
 ALIGNED_DDL = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, "
                "groups string, pairs array<bigint>, times array<bigint>")
 
@@ -59,16 +63,21 @@ class ByteCoder:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
         self.tokenizer = tokenizer
+        self.model = tokenizer.model
         # Visible Latin-1 characters stand for their bytes, the characters from 256 on for the rest.
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
         hidden = [b for b in range(256) if b not in visible]
         value = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        self.symbols = {b: c for c, b in value.items()}
         pieces = [b""] * tokenizer.get_vocab_size()
         for piece, i in tokenizer.get_vocab().items():
             pieces[i] = bytes(value[c] for c in piece)
         self.bytes = PieceBytes(pieces)
 
     def chunk_ids(self, chunk: str) -> list[int]:
+        if _WORD.fullmatch(chunk):
+            symbols = chunk.encode().decode("latin-1").translate(self.symbols)
+            return [token.id for token in self.model.tokenize(symbols)]
         return self.tokenizer.encode(chunk, add_special_tokens=False).ids
 
 
@@ -152,7 +161,7 @@ class Aligner:
 
     def __init__(self, models: dict):
         self.a, self.b = ByteCoder(models["byte"]), PieceCoder(models["piece"])
-        self.chunks = ChunkIds(self.a.chunk_ids, self.b.chunk_ids)
+        self.chunks = ChunkIds(self.a.chunk_ids, self.b.chunk_ids, memory=2 * MEMORY_BYTES)
         n = max(len(self.a.bytes.lengths), len(self.b.bytes.lengths))
         self.written = [f"{i}{mark}" for mark in ",|;" for i in range(n)]
         self.n_ids = n
