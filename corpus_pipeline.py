@@ -4,6 +4,10 @@ Each stage takes the documents that the stage before it kept and decides for
 itself. Its output is written to the shared work folder and read back, so a
 lost executor never costs more than the stage that is running. All stages but
 the last return documents with the columns they came with.
+
+Documents without text have nothing to reject; they stay until the mix, which
+has them once, and are stored as an end mark. Documents without id are kept like
+others. An empty table gives an empty store.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id stays."""
+    """Of each group of near copies the document with the smallest id stays, of equal rows one."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -36,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix is written as token ids; the result lists the stored documents."""
-    return token_codes.store_tokens(docs)
+    """The mix is written as token ids in its own order; the result lists the stored documents."""
+    return token_codes.store_tokens(docs, order=token_codes.stored_order(docs))
 
 
 STAGES = [

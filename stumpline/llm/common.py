@@ -7,8 +7,6 @@ word rule the operators state.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,16 +53,26 @@ def key_filter(keys: DataFrame) -> np.ndarray:
     return bits
 
 
-def rows_by_filter(rows: DataFrame, key: str, bits: np.ndarray, among: bool) -> DataFrame:
-    """Rows whose key may be in the filter (``among``), or surely is not; NULL never is."""
-    sent = rows.sparkSession.sparkContext.broadcast(bits)
-    placed = rows.select("*", F.coalesce(filter_place(F.col(key)), F.lit(-1)).alias("_place"))
-
-    def choose(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            place = batch.column(batch.num_columns - 1).to_numpy()
-            found = (sent.value[place >> 3] >> (place & 7) & 1).astype(bool) & (place >= 0)
-            kept = batch.select(range(batch.num_columns - 1))
-            yield kept.filter(pa.array(found == among))
+def rows_by_filter(rows: DataFrame, key: str, keys: DataFrame, among: bool) -> DataFrame:
+    """Rows whose key may be in the one column of ``keys`` (``among``), or surely is not.
 
-    return placed.mapInArrow(choose, rows.schema)
+    A NULL key never is. The places of ``keys`` form at most 2^18 masks of 64 bits,
+    whatever their number, so the masks can always be broadcast and no row leaves
+    the JVM. Rows that may be among the keys must still meet an exact join.
+    """
+    masks = (keys.select(filter_place(F.col(keys.columns[0])).alias("place"))
+             .where("place IS NOT NULL").groupBy(F.shiftright("place", 6).alias("part"))
+             .agg(F.expr("bit_or(shiftleft(1L, CAST(place & 63 AS INT)))").alias("mask")))
+    place = filter_place(rows[key])
+    found = F.coalesce(F.getbit(masks["mask"], place.bitwiseAND(F.lit(63)).cast("int")) == 1,
+                       F.lit(False))
+    return (rows.join(F.broadcast(masks), F.shiftright(place, 6) == masks["part"], "left")
+            .where(found == F.lit(among)).drop(masks["part"], masks["mask"]))
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -14,7 +14,8 @@ shuffle key, and sums over buckets stand in for everything before them.
 Defined results: a NULL or empty text has size 0 and is taken when its turn
 comes, at no cost. Documents without source form a source of their own. Equal
 rows are interchangeable: how often they are taken together is the same in
-each run. An empty table gives an empty mix.
+each run. Other columns go along unchanged, whatever their names. An empty
+table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import work_table
-from .common import read_table
+from .common import free_name, read_table
 
 MAX_REPEATS = 3
 WEIGHT_CYCLE = (5, 2, 1)
@@ -149,17 +150,19 @@ def mix(documents: DataFrame, max_repeats: int = MAX_REPEATS,
     """The mixed documents in playing order, repeated where the mix takes them again."""
     queue = fair_queue(documents, max_repeats, cycle).where("copies > 0")
     # Equal rows share key and id; they are taken alike.
-    chosen = queue.groupBy(F.col("key").alias("_key"), F.col("doc_id").alias("_id")).agg(
-        F.min("finish").alias("_finish"), F.max("round").alias("_round"),
-        F.max("copies").alias("_copies"))
-    turns = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
-    taken = (documents.withColumn("_own", shuffle_key())
-             .join(chosen, (F.col("_own") == F.col("_key"))
-                   & documents["doc_id"].eqNullSafe(F.col("_id")))
-             .withColumn("_turn", turns)
-             .withColumn("_place", F.col("_finish") + F.col("_turn") * F.col("_round")))
-    return (taken.repartitionByRange("_place", "_own").sortWithinPartitions("_place", "_own")
-            .select(*[documents[c] for c in documents.columns]))
+    chosen = queue.groupBy("key", F.col("doc_id").alias("id")).agg(
+        F.min("finish").alias("finish"), F.max("round").alias("round"),
+        F.max("copies").alias("copies"))
+    own, place = free_name(documents, "_own"), free_name(documents, "_place")
+    keyed = documents.withColumn(own, shuffle_key())
+    # One finish time for each turn that the mix takes.
+    places = F.transform(F.sequence(F.lit(0), chosen["copies"] - 1),
+                         lambda turn: chosen["finish"] + turn * chosen["round"])
+    taken = (keyed.join(chosen, (keyed[own] == chosen["key"])
+                        & keyed["doc_id"].eqNullSafe(chosen["id"]))
+             .select(*[keyed[c] for c in keyed.columns], F.explode(places).alias(place)))
+    return (taken.repartitionByRange(place, own).sortWithinPartitions(place, own)
+            .drop(place, own))
 
 
 def run_fair_mix(spark: SparkSession, base: str) -> DataFrame:

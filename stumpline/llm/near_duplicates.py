@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from ..session import work_table
-from .common import key_filter, read_table, rows_by_filter, text_bytes
+from .common import free_name, read_table, rows_by_filter, text_bytes
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 85
@@ -227,7 +227,7 @@ def full_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
     texts = documents.select(F.col("doc_id").alias("id"), "text")
     # The filter drops most texts where they are read, so few sets reach the join.
-    likely = rows_by_filter(texts, "id", key_filter(ids), among=True)
+    likely = rows_by_filter(texts, "id", ids, among=True)
     return likely.mapInArrow(set_batches, "id bigint, shingles binary").join(ids, "id", "left_semi")
 
 
@@ -295,12 +295,21 @@ def pairs_across(sets: DataFrame) -> DataFrame:
                                     F.count(F.lit(1)).alias("components"))
             .where("components > 1").select("shingle", F.col("most.component").alias("main")))
     others = rare.join(main, "shingle").where("component != main").drop("main")
-    # The first shingle two sets share leaves them no more in common than follows it.
     left, right = others.alias("l"), rare.alias("r")
+    # The first shingle two sets share leaves them no more in common than follows it.
     reach = (F.least("l.after", "r.after") * (100 + THRESHOLD_PERCENT)
              >= (F.col("l.size") + F.col("r.size")) * THRESHOLD_PERCENT)
-    pairs = left.join(right, (F.col("l.shingle") == F.col("r.shingle"))
-                      & (F.col("l.component") != F.col("r.component")) & reach)
+
+    def meeting(small: str, large: str) -> DataFrame:
+        # No larger set can be similar to one whose shared shingles start later than this.
+        # It keeps the text that many pages have in common, but not enough of, out of the join.
+        early = (F.col(f"{small}.after") * (100 + THRESHOLD_PERCENT)
+                 >= F.col(f"{small}.size") * (2 * THRESHOLD_PERCENT))
+        return left.join(right, (F.col("l.shingle") == F.col("r.shingle"))
+                         & (F.col("l.component") != F.col("r.component")) & reach & early
+                         & (F.col(f"{small}.size") <= F.col(f"{large}.size")))
+
+    pairs = meeting("l", "r").union(meeting("r", "l"))
     return pairs.select(F.least("l.id", "r.id").alias("a"),
                         F.greatest("l.id", "r.id").alias("b")).distinct()
 
@@ -333,13 +342,23 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each component, the one with the smallest id; all columns are kept."""
-    repeats = work_table(near_duplicates(documents).where("doc_id != component_id").select(
-        F.col("doc_id").alias("_repeat")), "repeats")
-    bits = key_filter(repeats)
-    doubtful = rows_by_filter(documents, "doc_id", bits, among=True)
-    return rows_by_filter(documents, "doc_id", bits, among=False).union(
-        doubtful.join(repeats, doubtful["doc_id"] == F.col("_repeat"), "left_anti"))
+    """One document of each component, the one with the smallest id; all columns are kept.
+
+    A document without id is known by its text and gives way to copies with id. Of
+    rows with the same id and text any one stays; different texts under one id all do.
+    """
+    key = free_name(documents, "_key")
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    keyed = documents.withColumn(key, F.coalesce(
+        F.col("doc_id"), F.when(F.length("text") > 0, by_text)))
+    found = work_table(near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")), "found")
+    repeats = found.where("doc_id != component_id").select(F.col("doc_id").alias("repeat"))
+    shared = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    listed = work_table(repeats.union(shared.select("doc_id")).distinct(), "listed")
+    doubtful = rows_by_filter(keyed, key, listed, among=True)
+    single = (doubtful.join(repeats, doubtful[key] == repeats["repeat"], "left_anti")
+              .dropDuplicates([key, "text"]))
+    return rows_by_filter(keyed, key, listed, among=False).union(single).drop(key)
 
 
 def run_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

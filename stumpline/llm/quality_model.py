@@ -41,7 +41,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_table
-from .common import key_filter, read_table, rows_by_filter, text_bytes
+from .common import read_table, rows_by_filter, text_bytes
 
 ORDER = 2
 QUANTILE = 0.95
@@ -145,8 +145,7 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> tuple[DataFrame, float]
 
 def train(documents: DataFrame, trusted: DataFrame) -> tuple[DataFrame, float] | None:
     """The model of the documents whose ids are in ``trusted``; None if they have no text."""
-    likely = rows_by_filter(documents.select("doc_id", "text"), "doc_id", key_filter(trusted),
-                            among=True)
+    likely = rows_by_filter(documents.select("doc_id", "text"), "doc_id", trusted, among=True)
     return kneser_ney(count_ngrams(likely.join(trusted, "doc_id", "left_semi")))
 
 

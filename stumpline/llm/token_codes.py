@@ -1,7 +1,7 @@
 """Token ids of a corpus as directly addressable codes.
 
 A token store is a folder with two Parquet datasets. ``segments`` holds runs
-of whole documents in ascending ``doc_id`` order, each with its ids packed in
+of whole documents, in ascending ``doc_id`` order unless told otherwise, each with its ids packed in
 one binary value; ``shards`` holds the number of ids before each write task's
 output, so every id has a position in the whole corpus.
 
@@ -29,7 +29,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
@@ -198,8 +198,8 @@ def _groups(texts: list[bytes], doc_ids: list, limit: int = 1 << 21) -> Iterator
 
 
 def write_token_store(documents: DataFrame, path: str, tokenizer_json: str,
-                      end_id: int = END_ID) -> None:
-    """Encode every text and write a token store under ``path``."""
+                      end_id: int = END_ID, order: Column | None = None) -> None:
+    """Encode every text and write a token store under ``path``, by id or in the given order."""
     sent = documents.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer_json})
 
     def encode_batches(batches: Iterator[pa.RecordBatch]):
@@ -239,8 +239,10 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_json: str,
             yield segment()
 
     spark = documents.sparkSession
-    ordered = (documents.select("doc_id", "text").repartitionByRange("doc_id")
-               .sortWithinPartitions("doc_id", "text"))
+    place = F.col("doc_id") if order is None else order
+    ordered = (documents.select("doc_id", "text", place.alias("place"))
+               .repartitionByRange("place").sortWithinPartitions("place", "text")
+               .select("doc_id", "text"))
     segments = ordered.mapInArrow(encode_batches, SEGMENTS_DDL)
     segments.write.option("compression", "zstd").parquet(f"{path}/segments")
     # One row per write task, in the order of the documents.
@@ -313,11 +315,25 @@ def tokenizer_file(path: str | None = None) -> str:
         return f.read()
 
 
-def store_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def stored_order(documents: DataFrame) -> Column:
+    """The order in which the rows of ``documents`` were written, for a table as it was read.
+
+    Spark reads large files first, so the order of rows in a plan is not that of the
+    files. Rows that come from no file keep the order of the plan.
+    """
+    if not documents.inputFiles():
+        return F.monotonically_increasing_id()
+    name = F.col("_metadata.file_name")
+    # Part numbers are padded to five digits; longer names come after them.
+    return F.struct(F.length(name), name, F.col("_metadata.row_index"))
+
+
+def store_tokens(documents: DataFrame, tokenizer_path: str | None = None,
+                 order: Column | None = None) -> DataFrame:
     """Write a new token store in the shared work folder and list its documents from it."""
     spark = documents.sparkSession
     path = scratch_path(spark, f"tokens-{uuid.uuid4().hex[:12]}")
-    write_token_store(documents, path, tokenizer_file(tokenizer_path))
+    write_token_store(documents, path, tokenizer_file(tokenizer_path), order=order)
     return document_tokens(spark, path)
 
 

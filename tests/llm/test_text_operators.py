@@ -57,14 +57,16 @@ def by_id(df) -> dict:
 
 def test_key_filter_holds_exactly_the_keys(spark):
     ids = [0, 1, 32767, 32768, common.FILTER_BITS - 1, -5, common.FILTER_BITS + 7]
-    bits = common.key_filter(spark.createDataFrame([(i,) for i in [*ids, None]], "id bigint"))
+    keys = spark.createDataFrame([(i,) for i in [*ids, None]], "id bigint")
+    bits = common.key_filter(keys)
     places = np.flatnonzero(np.unpackbits(bits, bitorder="little")).tolist()
     assert set(places) == {i % common.FILTER_BITS for i in ids}
-    docs = spark.createDataFrame([(i,) for i in (0, 2, -5, None)], "doc_id bigint")
-    among = common.rows_by_filter(docs, "doc_id", bits, among=True)
-    others = common.rows_by_filter(docs, "doc_id", bits, among=False)
-    assert {r[0] for r in among.collect()} == {0, -5}
-    assert {r[0] for r in others.collect()} == {2, None}
+    docs = spark.createDataFrame([(i, 1, 2) for i in (0, 2, -5, 63, 32767, None)],
+                                 "doc_id bigint, part int, mask int")
+    among = common.rows_by_filter(docs, "doc_id", keys, among=True)
+    others = common.rows_by_filter(docs, "doc_id", keys, among=False)
+    assert {tuple(r) for r in among.collect()} == {(0, 1, 2), (-5, 1, 2), (32767, 1, 2)}
+    assert {tuple(r) for r in others.collect()} == {(2, 1, 2), (63, 1, 2), (None, 1, 2)}
 
 
 # ---- token store -----------------------------------------------------------
@@ -326,6 +328,25 @@ def test_near_copies_are_found_among_texts_with_one_long_preamble(spark):
     assert got == expected == {i: i - i % 2 for i in texts}
 
 
+def test_pages_of_one_template_give_no_pairs_to_compare(spark):
+    # Nine tenths of each page are the template's shingles, too few to be near copies.
+    template = np.arange(900, dtype=np.uint64) << np.uint64(40)
+    own = np.random.default_rng(3).integers(1 << 62, 1 << 63, (300, 100), dtype=np.uint64)
+    pages = [(i, i, np.sort(np.concatenate([template, o])).tobytes()) for i, o in enumerate(own)]
+    sets = spark.createDataFrame(pages, "id bigint, component bigint, shingles binary")
+    assert near_duplicates.pairs_across(sets).count() == 0
+
+
+def test_of_equal_rows_one_is_kept(spark):
+    texts = [(7, prose(1)), (7, prose(1)), (None, prose(1)), (None, prose(2)), (None, prose(2)),
+             (8, prose(3)), (8, prose(4)), (None, None), (None, None), (9, "")]
+    docs = spark.createDataFrame([(*t, "clash") for t in texts], "doc_id bigint, text string, _key string")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert (sorted(map(tuple, kept.collect()), key=str)
+            == sorted([(*texts[i], "clash") for i in (0, 3, 5, 6, 7, 8, 9)], key=str))
+
+
 def test_near_duplicates_of_an_empty_table(empty_docs):
     assert near_duplicates.near_duplicates(empty_docs).count() == 0
 
