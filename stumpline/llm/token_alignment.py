@@ -44,6 +44,10 @@ COMMA, BAR, SEMICOLON = range(3)
 # One word with the space before it, which the tokenizer never splits before merging.
 _WORD = re.compile(" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
 
+# A space and characters that the piece tokenizer takes as they are. It puts that space
+# before a text by itself, so the rest can be encoded as a text of its own.
+_SPACED = re.compile(" [!-~\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
+
 ALIGNED_DDL = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, "
                "groups string, pairs array<bigint>, times array<bigint>")
 
@@ -160,12 +164,20 @@ class Aligner:
     """Aligns the tokens of both tokenizers on batches of texts."""
 
     def __init__(self, models: dict):
+        from sentencepiece import SentencePieceProcessor
+
         self.a, self.b = ByteCoder(models["byte"]), PieceCoder(models["piece"])
-        self.chunks = ChunkIds(self.a.chunk_ids, self.b.chunk_ids, memory=2 * MEMORY_BYTES)
+        self.pieces = SentencePieceProcessor(model_proto=models["piece"])
+        self.chunks = ChunkIds(self.a.chunk_ids, self.piece_ids, memory=2 * MEMORY_BYTES)
         n = max(len(self.a.bytes.lengths), len(self.b.bytes.lengths))
         self.written = [f"{i}{mark}" for mark in ",|;" for i in range(n)]
         self.n_ids = n
 
+    def piece_ids(self, chunk: str) -> list[int]:
+        if _SPACED.fullmatch(chunk):
+            return self.pieces.encode(chunk[1:])
+        return self.b.chunk_ids(chunk)
+
     def align(self, texts: list[str]) -> pa.RecordBatch:
         spaced = [" " + t if t else "" for t in texts]
         data = "".join(spaced).encode()
