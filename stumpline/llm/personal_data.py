@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_table
-from .common import FILTER_BITS, key_filter, read_table, text_bytes
+from .common import FILTER_BITS, free_name, key_filter, read_table, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
 DISCLOSURE = 0.9
@@ -251,10 +251,12 @@ def find_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def personal_data(documents: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """Per document: ``base`` spans found by form and ``added`` spans of revealing words."""
+    """Per document: ``base`` spans found by form and ``added`` spans of revealing words.
+
+    ``text_key`` tells the texts apart when rows share an id or have none.
+    """
     found = work_table(find_base(documents), "personal")
     revealing = work_table(revealing_terms(documents, found, disclosure), "revealing")
-    # Rows may share an id, so the text tells them apart.
     added = (find_terms(documents, revealing)
              .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
              .agg(F.sort_array(F.collect_set(F.struct(
@@ -262,20 +264,25 @@ def personal_data(documents: DataFrame, disclosure: float = DISCLOSURE) -> DataF
     same = (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
     none = F.array().cast(f"array<{_SPAN}>")
     return found.join(added, same, "left").select(
-        "doc_id", "base", F.coalesce("added", none).alias("added"))
+        "doc_id", "text_key", "base", F.coalesce("added", none).alias("added"))
 
 
 def sanitise(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """The documents with base spans generalised to their kind and revealing words removed."""
-    both = spans.where("size(base) + size(added) > 0").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.first(F.concat("base", "added")).alias("_spans"))
-    columns = documents.columns
-    joined = documents.join(both, documents["doc_id"] == F.col("_id"), "left").drop("_id")
+    """The documents with base spans generalised to their kind and revealing words removed.
+
+    ``spans`` is what :func:`personal_data` found in them. Spans belong to a text, not
+    to an id, so documents without id or with a shared one are cleaned like others.
+    """
+    both = spans.where("size(base) + size(added) > 0").groupBy("text_key").agg(
+        F.first(F.concat("base", "added")).alias("spans"))
+    columns, held = documents.columns, free_name(documents, "_spans")
+    joined = documents.join(both, F.xxhash64(documents["text"]) == both["text_key"], "left").select(
+        *[documents[c] for c in columns], both["spans"].alias(held))
 
     def clean_batches(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for i, spans in enumerate(batch.column("_spans").to_pylist()):
+            for i, spans in enumerate(batch.column(held).to_pylist()):
                 if spans:
                     texts[i] = replace_spans(texts[i], [tuple(s.values()) for s in spans])
             yield pa.RecordBatch.from_arrays(

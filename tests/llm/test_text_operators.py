@@ -230,6 +230,20 @@ def added_words(spark, texts: list[str]) -> dict:
             for i, r in by_id(personal_data.personal_data(docs)).items() if r["added"]}
 
 
+def test_documents_without_or_with_shared_ids_are_cleaned(spark):
+    # The addresses are made up for the test.
+    texts = [(None, "write to ana@example.org today"), (1, "ask bo@example.org"),
+             (1, "no address here, but cy@example.org"), (2, "nothing"), (None, None)]
+    docs = spark.createDataFrame([(*t, "clash", "clash") for t in texts],
+                                 "doc_id bigint, text string, _spans string, spans string")
+    cleaned = personal_data.sanitise(docs, personal_data.personal_data(docs))
+    assert cleaned.schema == docs.schema
+    rows = cleaned.collect()
+    assert len(rows) == len(texts) and {r["_spans"] for r in rows} == {"clash"}
+    assert not any("@" in (r["text"] or "") for r in rows)
+    assert sum("[email]" in (r["text"] or "") for r in rows) == 3
+
+
 def test_a_name_beside_a_number_in_one_document_is_added(spark):
     # Names and numbers are made up for the test.
     texts = [f"{prose(1, 9)} Quillon +1 (555) 010-9999 {prose(2, 9)}",
