@@ -55,6 +55,23 @@ def form_before_match(deliveries: DataFrame, matches: DataFrame, span: int = FOR
             .select("match_id", "batter_id", "date", "before.*"))
 
 
+def milestones(balls: DataFrame, step: int = 50) -> DataFrame:
+    """The ball on which a batter's score in an innings first reached each multiple of ``step``."""
+    order = Window.partitionBy("inning_id", "batter_id").orderBy("id")
+    scored = (balls.where("batter_id IS NOT NULL")
+              .withColumn("score", F.sum(F.coalesce("runs_batter", F.lit(0))).over(order))
+              .withColumn("balls", F.row_number().over(order).cast("bigint")))
+    best = lambda until: F.greatest(F.lit(0), F.max("score").over(
+        order.rowsBetween(Window.unboundedPreceding, until)))
+    passed = lambda score: F.floor(score / step).cast("bigint")
+    return (scored.withColumn("before", passed(best(-1))).withColumn("after", passed(best(0)))
+            .where(F.col("after") > F.col("before"))
+            .select("inning_id", "batter_id", F.explode(F.sequence(F.col("before") + 1, "after")).alias("n"),
+                    "match_id", F.col("id").alias("ball_id"), "balls")
+            .select("inning_id", "batter_id", (F.col("n") * step).alias("milestone"), "match_id",
+                    "ball_id", "balls"))
+
+
 def run_batting_form(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse(spark, base)
     return batting_form(wh.deliveries, wh.matches)
