@@ -461,20 +461,32 @@ def test_toxicity_learns_from_document_labels(spark, odd_docs):
 # ---- licences --------------------------------------------------------------
 
 def test_licenses_equal_a_plain_dice_scan(spark, odd_docs):
-    notice = "Released under the MIT License."
-    lines = [notice, notice.upper() + "!!", "released  under the new MIT license", f"{prose(3, 40)}",
-             "This work is licensed under the GNU General Public License, version 3.", "MIT", "",
-             "Licensed under the Apache License, Version 2.0 and other terms we made up for this one"]
-    docs = spark.createDataFrame([(0, "\n".join(lines), "", "", 0, "")], DDL)
-    expected = []
-    for number, line in enumerate(lines, 1):
-        pairs = licenses.template_pairs(line)
-        best = min((-2 * len(set(t) & set(pairs)) / (len(t) + len(pairs) or 1), name)
-                   for name, texts in licenses.TEMPLATES.items() for t in map(licenses.template_pairs, texts))
-        if best[0] <= -licenses.THRESHOLD:
-            expected.append((number, best[1], pytest.approx(-best[0])))
-    row = licenses.scan_licenses(docs).first()
-    assert [tuple(m) for m in row["matches"]] == expected and len(expected) >= 3
+    """Every passage of a template's length is compared, at every word of the text."""
+    texts = ["Released under the MIT License.", "RELEASED under the MIT License!!",
+             f"{prose(3, 40)}\nThis work is licensed under the GNU General Public\nLicense, version 3. {prose(4)}",
+             "Text by the staff for the town archive. Licensed under CC BY 4.0.", "MIT", prose(5, 300),
+             "Licensed under the Apache License, Version 2.0 and other terms we made up for this one",
+             licenses.TEMPLATES["MIT"][2].replace("Software", "Program", 1) + " " + prose(6),
+             "under CC BY 4.0. " + "Licensed under CC BY-SA 4.0. Released under the MIT License. " * 3,
+             f"This program is licensed under the GNU General Public License, version 2. {prose(7)}"]
+    docs = spark.createDataFrame([(i, t, "", "", 0, "") for i, t in enumerate(texts)], DDL)
+    got = by_id(licenses.scan_licenses(docs))
+    for i, text in enumerate(texts):
+        pairs, near = licenses.template_pairs(text), set()
+        for name, template in ((n, licenses.template_pairs(t))
+                               for n, ts in licenses.TEMPLATES.items() for t in ts):
+            for start in range(len(pairs)):
+                a, b = set(template), set(pairs[start:start + len(template)])
+                dice = 2 * len(a & b) / (len(a) + len(b))
+                if dice >= licenses.THRESHOLD:
+                    near.add((-dice, name, start + 1, len(template) + 1))
+        best = []
+        for match in sorted(near):
+            if all(match[2] + match[3] <= m[2] or m[2] + m[3] <= match[2] for m in best):
+                best.append(match)
+        found = [(-m.dice, m.license, m.word, m.words) for m in got[i]["matches"]]
+        assert sorted(found) == [(pytest.approx(d), *rest) for d, *rest in sorted(best)], text
+    assert [len(got[i]["matches"]) for i in range(len(texts))] == [1, 1, 1, 1, 0, 0, 1, 1, 7, 1]
     assert licenses.scan_licenses(odd_docs).where("size(licenses) > 0").count() == 0
 
 
