@@ -77,17 +77,16 @@ def telling_pairs(pairs: list[str], threshold: float) -> list[str]:
     """Pairs of which every passage near enough to the template has at least one.
 
     Dice >= t needs t / (2 - t) of the template's different pairs, so one more
-    than may be missing is enough. Pairs of long words are taken, as they are rare.
+    than may be missing is enough. Pairs that begin with a long word are taken: such
+    words are rare, so few places of a text need a second look.
     """
-    different = sorted(set(pairs), key=lambda pair: (-len(pair), pair))
+    different = sorted(set(pairs), key=lambda pair: (-len(pair.split()[0]), pair))
     return different[:int(len(different) * (1 - threshold / (2 - threshold)) + 1e-9) + 1]
 
 
-def _word_pairs(words: Column) -> Column:
-    """Pairs of neighbours in a list of words."""
-    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-                      F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
-                      lambda a, b: F.concat_ws(" ", a, b))
+def _word_pair(at: Column) -> Column:
+    """The word at a place (from 0) of the text and the one after it."""
+    return F.concat_ws(" ", F.get("words", at), F.get("words", at + 1))
 
 
 def scan_licenses(documents: DataFrame, templates: dict[str, list[str]] | None = None,
@@ -112,7 +111,9 @@ def scan_licenses(documents: DataFrame, templates: dict[str, list[str]] | None =
 
     def compare(passage: Column) -> Column:
         template = F.get(known, passage["template"])
-        pairs = F.array_distinct(F.slice("pairs", passage["word"], template["size"]))
+        # Reading single words costs the same in a long text; slicing one copies it whole.
+        end = F.least(passage["word"] + template["size"], F.size("words")) - 1
+        pairs = F.array_distinct(F.transform(F.sequence(passage["word"] - 1, end - 1), _word_pair))
         return F.struct(
             passage["word"].alias("word"), (template["size"] + 1).alias("words"),
             template["license"].alias("license"),
@@ -130,8 +131,11 @@ def scan_licenses(documents: DataFrame, templates: dict[str, list[str]] | None =
                 .otherwise(kept))
 
     none = F.array().cast("array<struct<word:int,words:int,license:string,dice:double>>")
-    telling = F.filter(F.transform("pairs", lambda pair, i: F.when(
-        pair.isin(*places), F.struct(pair.alias("pair"), i.alias("at")))), lambda x: x.isNotNull())
+    starts = F.array_compact(F.transform("words", lambda word, i: F.when(
+        word.isin(*{pair.split()[0] for pair in places}), i)))
+    telling = F.filter(F.transform("starts", lambda i: F.struct(
+        _word_pair(i).alias("pair"), i.alias("at"))),
+        lambda x: x["pair"].isin(*places))
     # A notice that begins with the text may lie before its first word; it is moved there.
     passages = F.array_distinct(F.flatten(F.transform("telling", lambda x: F.transform(
         F.element_at(lookup, x["pair"]), lambda t: F.struct(
@@ -140,8 +144,8 @@ def scan_licenses(documents: DataFrame, templates: dict[str, list[str]] | None =
     matches = F.when(F.size("telling") > 0, F.aggregate(near, none, keep_better)).otherwise(none)
     words = F.regexp_extract_all(F.lower("text"), F.lit("[a-z0-9]+"), F.lit(0))
     return (documents.select("doc_id", words.alias("words"))
-            .select("doc_id", _word_pairs(F.col("words")).alias("pairs"))
-            .select("doc_id", "pairs", telling.alias("telling"))
+            .select("doc_id", "words", starts.alias("starts"))
+            .select("doc_id", "words", telling.alias("telling"))
             .select("doc_id", matches.alias("matches"))
             .select("doc_id", F.array_distinct(F.transform("matches", lambda m: m["license"]))
                     .alias("licenses"), "matches"))

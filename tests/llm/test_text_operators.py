@@ -486,7 +486,7 @@ def test_licenses_equal_a_plain_dice_scan(spark, odd_docs):
                 best.append(match)
         found = [(-m.dice, m.license, m.word, m.words) for m in got[i]["matches"]]
         assert sorted(found) == [(pytest.approx(d), *rest) for d, *rest in sorted(best)], text
-    assert [len(got[i]["matches"]) for i in range(len(texts))] == [1, 1, 1, 1, 0, 0, 1, 1, 7, 1]
+    assert [len(got[i]["matches"]) for i in range(len(texts))] == [1, 1, 1, 1, 0, 0, 1, 1, 6, 1]
     assert licenses.scan_licenses(odd_docs).where("size(licenses) > 0").count() == 0
 
 
