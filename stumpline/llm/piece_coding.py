@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from .common import read_table
 from .pieces import CHUNK, ChunkIds, PieceBytes, text_groups
 
-MEMORY_PAIRS = 1_000_000
+MEMORY_PAIRS = 200_000
 
 
 def piece_model(path: str | None = None) -> bytes:
@@ -104,27 +104,32 @@ class PieceCoder:
         for last, size in self.automaton.iter(text):
             longest[last - size + 1] = size
         failed = bytearray(len(text) // 8 + 1)
-        ends, before, size = [0], "", longest[0]
+        known, agree, length = self.agreed.get, self.agree, len(text)
+        ends, pieces, at, before, size = [0], [], 0, "", longest[0]
         while True:
-            at = ends[-1]
             while size:
                 end = at + size
-                if not failed[end >> 3] >> (end & 7) & 1 and self.agree(before, text[at:end]):
-                    break
+                if not failed[end >> 3] >> (end & 7) & 1:
+                    piece = text[at:end]
+                    agreed = known((before, piece))
+                    if agreed or agreed is None and agree(before, piece):
+                        break
                 size -= 1
                 while size > 1 and text[at:at + size] not in self.ids:
                     size -= 1
             if size:
+                pieces.append(piece)
+                if end == length:
+                    return pieces
                 ends.append(end)
-                before = text[at:end]
-                if end == len(text):
-                    return [text[a:b] for a, b in zip(ends, ends[1:])]
-                size = longest[end]
+                at, before, size = end, piece, longest[end]
             else:
                 failed[at >> 3] |= 1 << (at & 7)
                 ends.pop()
                 size = at - ends[-1]
-                before = text[ends[-2]:ends[-1]] if len(ends) > 1 else ""
+                at = ends[-1]
+                pieces.pop()
+                before = pieces[-1] if pieces else ""
 
     def chunk_ids(self, chunk: str) -> list[int]:
         ids = []
@@ -186,10 +191,11 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             coder = _coder(sent)
-            texts = [coder.decode(np.frombuffer(ids or b"", "<u4"))
-                     for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             names=["doc_id", "ids", "text"])
+            for group in text_groups(batch, column="ids"):
+                texts = [coder.decode(np.frombuffer(ids or b"", "<u4"))
+                         for ids in group.column("ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*group.columns, pa.array(texts, pa.string())],
+                                                 names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(
         decode, "doc_id bigint, ids binary, text string")

@@ -8,14 +8,17 @@ often than texts do, so each worker encodes a chunk once.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 
-# About the bytes of chunks and their ids that a worker remembers before it starts afresh.
-MEMORY_BYTES = 96 << 20
+# About the bytes of chunks and their ids that a worker remembers before it forgets rare ones,
+# and what a chunk takes besides its characters and ids.
+MEMORY_BYTES = 64 << 20
+CHUNK_BYTES = 200
 
 _SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
@@ -35,26 +38,41 @@ class ChunkIds(dict):
     """Ids of whole texts, put together from those of their chunks.
 
     Several tokenizers can share the chunks; each has its own ids for them.
+    When the memory is full, chunks that were seen once or seldom go, so a text
+    of ever new words costs no more memory and common words stay known.
     """
 
     def __init__(self, *encoders: Callable[[str], list[int]], memory: int = MEMORY_BYTES):
         super().__init__()
-        self.encoders, self.memory = encoders, memory
-        self.forget()
+        self.encoders, self.memory, self.held = encoders, memory, 0
+        # Plain arrays: lists of ids between the chunks would leave the freed memory in pieces.
+        self.flat = [array("I") for _ in encoders]
+        self.lengths = [array("I") for _ in encoders]
+        self.seen = np.zeros(0, np.int64)
 
     def forget(self) -> None:
+        """Keep the chunks seen more often than half of them."""
+        kept = self.seen > np.median(self.seen)
+        chunks = list(compress(self, kept))
+        for k, (flat, lengths) in enumerate(zip(self.flat, self.lengths)):
+            lengths = np.array(lengths, np.int64)
+            starts = np.cumsum(lengths) - lengths
+            ids = np.array(flat, np.uint32)[spread(starts[kept], lengths[kept])]
+            self.flat[k] = array("I", ids.tobytes())
+            self.lengths[k] = array("I", lengths[kept].astype(np.uint32).tobytes())
         self.clear()
-        self.held = 0
-        self.new: list[list[list[int]]] = [[] for _ in self.encoders]
-        self.flat = [np.zeros(0, np.uint32) for _ in self.encoders]
-        self.lengths = [np.zeros(0, np.int64) for _ in self.encoders]
+        self.update(zip(chunks, range(len(chunks))))
+        self.seen = self.seen[kept] // 2
+        self.held = CHUNK_BYTES * len(chunks) + sum(map(len, chunks)) + 4 * sum(map(len, self.flat))
 
     def __missing__(self, chunk: str) -> int:
         number = self[chunk] = len(self)
-        for encode, new in zip(self.encoders, self.new):
+        self.held += CHUNK_BYTES + len(chunk)
+        for encode, flat, lengths in zip(self.encoders, self.flat, self.lengths):
             ids = encode(chunk) if chunk else []
-            new.append(ids)
-            self.held += 80 + len(chunk) + 4 * len(ids)
+            flat.extend(ids)
+            lengths.append(len(ids))
+            self.held += 4 * len(ids)
         return number
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -64,17 +82,17 @@ class ChunkIds(dict):
         chunks = list(map(CHUNK.findall, texts))
         ends = np.cumsum([0, *map(len, chunks)])
         numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(chunks)), np.int64, ends[-1])
+        seen = np.bincount(numbers, minlength=len(self))
+        seen[:len(self.seen)] += self.seen
+        self.seen = seen
         found = []
-        for k, new in enumerate(self.new):
-            if new:
-                self.lengths[k] = np.concatenate([self.lengths[k], [len(ids) for ids in new]])
-                self.flat[k] = np.concatenate([self.flat[k], np.fromiter(
-                    chain.from_iterable(new), np.uint32)])
-                new.clear()
-            starts = np.cumsum(self.lengths[k]) - self.lengths[k]
-            lengths = self.lengths[k][numbers]
+        for flat, lengths in zip(self.flat, self.lengths):
+            all_lengths = np.array(lengths, np.int64)
+            starts = np.cumsum(all_lengths) - all_lengths
+            lengths = all_lengths[numbers]
             before = np.concatenate([[0], np.cumsum(lengths)])
-            found.append((self.flat[k][spread(starts[numbers], lengths)], np.diff(before[ends])))
+            found.append((np.array(flat, np.uint32)[spread(starts[numbers], lengths)],
+                          np.diff(before[ends])))
         return found
 
 
@@ -97,9 +115,10 @@ class PieceBytes:
         return self.flat[spread(self.starts[ids], self.lengths[ids])]
 
 
-def text_groups(batch: pa.RecordBatch, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of a batch with texts of about ``limit`` bytes together."""
-    sizes = pa.compute.binary_length(batch.column("text")).fill_null(0).to_numpy(False)
+def text_groups(batch: pa.RecordBatch, limit: int = 1 << 20,
+                column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch with texts, or other values, of about ``limit`` bytes together."""
+    sizes = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(False)
     ends = np.cumsum(sizes + 1)
     start = 0
     while start < batch.num_rows:

@@ -15,6 +15,7 @@ import pytest
 
 from stumpline.llm import collocations, piece_coding, token_alignment
 from stumpline.llm.piece_coding import PieceCoder, decode_ids, encode_texts, piece_model
+from stumpline.llm.pieces import ChunkIds
 from stumpline.llm.token_alignment import align_tokens, byte_model, score_links
 from stumpline.session import work_table
 
@@ -53,6 +54,24 @@ def test_any_ids_decode_as_in_the_library(library):
         assert coder.decode(np.array(ids, np.int64)) == library.decode(ids)
 
 
+def test_ever_new_words_take_no_more_memory_and_common_ones_stay():
+    encoded = []
+
+    def letters(chunk: str) -> list[int]:
+        encoded.append(chunk)
+        return [ord(c) for c in chunk]
+
+    memory, common = 100_000, "the same words again"
+    chunks = ChunkIds(letters, memory=memory)
+    for i in range(200):
+        texts = [" ".join(f"{common} {i:x}x{j:x}" for j in range(50)), "", common]
+        ids, counts = chunks.encode(texts)[0]
+        assert ids.tolist() == [ord(c) for c in "".join(texts)]
+        assert counts.tolist() == [*map(len, texts)]
+        assert chunks.held < 1.5 * memory
+    assert encoded.count(" words") == 1
+
+
 def test_coding_an_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert decode_ids(encode_texts(none, piece_model()), piece_model()).count() == 0
