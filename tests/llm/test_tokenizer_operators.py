@@ -185,6 +185,19 @@ def test_collocations_equal_full_count(spark, top, min_count, cover_percent):
                   for r in found) == plain_collocations(rows, top, min_count, cover_percent)
 
 
+def test_filters_that_let_everything_through_change_no_collocation(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "phrase_filter",
+                        lambda phrases: np.full(collocations.FILTER_BITS // 8, 255, np.uint8))
+    draw = random.Random(6)
+    words = [f"w{i}" for i in range(40)]
+    rows = [("en", " ".join(draw.choices(words, [1 / (i + 1) for i in range(40)], k=50)))
+            for _ in range(100)]
+    documents = spark.createDataFrame(rows, "lang string, text string")
+    found = collocations.collocations(documents, 500, 3, 100).collect()
+    assert sorted((r.lang, r["rank"], bytes(r.phrase).decode(), r.a, r.l, r.r, r.n, r.score)
+                  for r in found) == plain_collocations(rows, 500, 3, 100)
+
+
 def test_no_texts_have_no_collocations(spark):
     none = spark.createDataFrame([], "text string, lang string")
     assert collocations.collocations(none).count() == 0
