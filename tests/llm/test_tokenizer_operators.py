@@ -185,6 +185,22 @@ def test_collocations_equal_full_count(spark, top, min_count, cover_percent):
                   for r in found) == plain_collocations(rows, top, min_count, cover_percent)
 
 
+def test_segments_reach_workers_one_at_a_time_and_phrases_leave_in_blocks(spark, monkeypatch):
+    key, sizes = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before, count = spark.conf.get(key), collocations.count_phrases
+    monkeypatch.setattr(collocations, "count_phrases",
+                        lambda *given: sizes.append(spark.conf.get(key)) or count(*given))
+    documents = spark.createDataFrame([("en", "a b c")] * 5, "lang string, text string")
+    assert [r.a for r in collocations.collocations(documents, min_count=5).collect()] == [5]
+    assert set(sizes) == {"1"} and spark.conf.get(key) == before
+
+    words = [b"w%d" % i for i in range(300)]
+    keys = np.arange(len(words) ** 2)
+    blocks = list(collocations._joined(words, words, keys))
+    assert max(map(len, blocks)) == collocations.BLOCK_PHRASES
+    assert sum(blocks, []) == [a + b" " + b for a in words for b in words]
+
+
 def test_filters_that_let_everything_through_change_no_collocation(spark, monkeypatch):
     monkeypatch.setattr(collocations, "phrase_filter",
                         lambda phrases: np.full(collocations.FILTER_BITS // 8, 255, np.uint8))
