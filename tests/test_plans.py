@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from stumpline.operators import joins
 from stumpline.plans import approx, batting, bowling, graph, innings, people, quality, results
 
 REPORTS = [
@@ -50,3 +51,12 @@ def test_results_do_not_depend_on_partition_count(spark, odd, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == seven
+
+
+def test_stands_sort_balls_once_in_tasks_of_bounded_size(spark, sf001, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10_000)
+    stands = batting.run_partnerships(spark, sf001)
+    plan = stands._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and plan.count("Sort [") == 1
+    balls = spark.read.parquet(f"{sf001}/delivery_rows.parquet").count()
+    assert "hashpartitioning(inning_id" in plan and f", {-(-balls // 10_000)})" in plan
