@@ -60,3 +60,8 @@ def test_stands_sort_balls_once_in_tasks_of_bounded_size(spark, sf001, monkeypat
     assert "SortAggregate" not in plan and plan.count("Sort [") == 1
     balls = spark.read.parquet(f"{sf001}/delivery_rows.parquet").count()
     assert "hashpartitioning(inning_id" in plan and f", {-(-balls // 10_000)})" in plan
+
+
+def test_batting_positions_sum_balls_without_sorting_them(spark, sf001):
+    plan = batting.run_batting_positions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and plan.count("Sort [") == 1
