@@ -65,3 +65,8 @@ def test_stands_sort_balls_once_in_tasks_of_bounded_size(spark, sf001, monkeypat
 def test_batting_positions_sum_balls_without_sorting_them(spark, sf001):
     plan = batting.run_batting_positions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and plan.count("Sort [") == 1
+
+
+def test_partnership_records_read_the_balls_once(spark, sf001):
+    plan = batting.run_partnership_records(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("delivery_rows.parquet") == 1
