@@ -29,6 +29,10 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     steps chain without a global scalar per step. Iterates until the L1
     change over a batch falls below ``tol``; each step shrinks it by the damping
     factor, so that always happens.
+
+    What is missing soon shrinks by the same ratio in every batch. After two
+    batches all batches to come are therefore added up at once, as a geometric
+    series, and the steps go on from there. Only a batch of plain steps ends the work.
     """
     checkpoint_dir(vertices.sparkSession)
     ids = vertices.select("id").distinct().checkpoint(eager=True)
@@ -40,9 +44,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
              .select("src", "dst", (F.col("weight") / F.col("_out")).alias("share"))
              .checkpoint(eager=True))
     teleport = (1.0 - damping) / n
-    x = ids.select("id", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
+    start = ids.select("id", F.lit(1.0 / n).alias("x"), F.lit(0.0).alias("change")).checkpoint(eager=True)
     while True:
-        start = x
+        x = start.select("id", "x")
         for _ in range(steps_per_batch):
             incoming = (share.join(x.withColumnRenamed("id", "src"), "src")
                         .groupBy("dst").agg(F.sum(F.col("x") * F.col("share")).alias("_in")))
@@ -50,11 +54,19 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                 "id", (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
                 .alias("x"))
         x = x.checkpoint(eager=True)
-        delta = (x.join(start.withColumnRenamed("x", "_start"), "id")
-                 .agg(F.sum(F.abs(F.col("x") - F.col("_start")))).first()[0])
+        moved = (x.join(start.select("id", F.col("x").alias("_start"), F.col("change").alias("before")),
+                        "id")
+                 .select("id", "x", (F.col("x") - F.col("_start")).alias("change"), "before"))
+        delta, both, squares, total = moved.agg(
+            F.sum(F.abs("change")), F.sum(F.col("change") * F.col("before")),
+            F.sum(F.col("before") * F.col("before")), F.sum("x")).first()
         if delta < tol:
-            total = x.agg(F.sum("x")).first()[0]
             return x.select("id", (F.col("x") / F.lit(total)).alias("rank"))
+        ratio = both / squares if squares else 0.0
+        if 0 < ratio < damping ** steps_per_batch * 1.01:
+            moved = moved.select("id", (F.col("x") + F.col("change") * F.lit(ratio / (1 - ratio)))
+                                 .alias("x"), F.lit(0.0).alias("change"))
+        start = moved.select("id", "x", "change").checkpoint(eager=True)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -121,3 +121,20 @@ def test_a_long_chain_is_one_component(spark):
     chain = spark.range(300).selectExpr("id AS src", "id + 1 AS dst")
     labels = connected_components(chain).collect()
     assert len(labels) == 300 and {r.label for r in labels} == {0}
+
+
+def test_pagerank_skips_steps_that_only_shrink_the_rest(spark, monkeypatch):
+    # Vertex 0 has no edges out, so the sum of all ranks settles slowly.
+    edges = [(i, (i * k + k) % 12, k) for i in range(1, 12) for k in (1, 2, 5)]
+    step = np.zeros((12, 12))
+    for src, dst, weight in edges:
+        step[dst, src] += weight / 8
+    exact = np.linalg.solve(np.eye(12) - 0.85 * step, np.full(12, 0.15 / 12))
+
+    frame, joins = type(spark.range(1)), []
+    join = frame.join
+    monkeypatch.setattr(frame, "join", lambda *given: joins.append(1) or join(*given))
+    ranks = pagerank(spark.range(12), spark.createDataFrame(edges, "src long, dst long, weight long"))
+    assert len(joins) < 200
+    found = dict(ranks.collect())
+    assert np.allclose([found[i] for i in range(12)], exact / exact.sum(), rtol=0, atol=1e-9)
