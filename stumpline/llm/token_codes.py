@@ -28,18 +28,19 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from .common import read_table, text_bytes
+from .common import read_table
 
 END_ID = 1
 SEGMENT_TOKENS = 1 << 16
 BLOCK_BITS = 512
 # Words a worker remembers with their ids before it starts afresh.
-MEMORY_WORDS = 1_000_000
+MEMORY_WORDS = 2_000_000
 
 SEGMENTS_DDL = ("shard int, shard_start bigint, n_tokens bigint, doc_ids array<bigint>, "
                 "doc_ends array<bigint>, codes binary")
@@ -129,8 +130,9 @@ class WordEncoder(dict):
     As a dictionary it holds a number for each word, given out on first sight.
     """
 
-    # Lower-case Latin letters, then marks: two pieces that need no normalising.
-    _PLAIN = re.compile("([a-z\u00df-\u00f6\u00f8-\u00ff]*)([.,;:!?]*)")
+    # Lower-case Latin letters, then ASCII marks: two pieces that need no normalising. An
+    # apostrophe may begin a piece of its own, and "<" a special token.
+    _PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])*)([!-&(-/:;=-@\[-`{-~]*)")
     _SYMBOLS = _byte_symbols()
 
     def __init__(self, tokenizer_json: str):
@@ -142,34 +144,48 @@ class WordEncoder(dict):
 
     def forget(self) -> None:
         self.clear()
+        self.marks: dict[bytes, list[int]] = {}
         self.new: list[list[int]] = []
         self.flat = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
 
+    def piece_ids(self, piece: bytes) -> list[int]:
+        symbols = piece.decode("latin-1")
+        if not piece.isascii():
+            symbols = symbols.translate(self._SYMBOLS)
+        return [token.id for token in self.tokenizer.model.tokenize(symbols)]
+
     def word_ids(self, word: bytes) -> list[int]:
-        text = word.decode()
-        plain = self._PLAIN.fullmatch(text)
-        if plain:
-            tokenize = self.tokenizer.model.tokenize
-            return [token.id for piece in plain.groups() if piece for token in tokenize(
-                piece.encode().decode("latin-1").translate(self._SYMBOLS))]
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        plain = self._PLAIN.fullmatch(word)
+        if not plain:
+            return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        letters, marks = plain.groups()
+        ids = self.piece_ids(letters) if letters else []
+        if marks:
+            if marks not in self.marks:
+                self.marks[marks] = self.piece_ids(marks)
+            ids = ids + self.marks[marks]
+        return ids
 
     def __missing__(self, word: bytes) -> int:
         number = self[word] = len(self)
         self.new.append(self.word_ids(word))
         return number
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and how many each text has."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and how many each text has.
+
+        Words are told apart before they are looked up, each different one once.
+        """
         if len(self) > MEMORY_WORDS:
             self.forget()
         # A special token's name is case-sensitive, so texts with one stay as they are.
-        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        n_words = np.fromiter(map(len, words), np.int64, len(words))
-        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64,
-                              int(n_words.sum()))
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        found = words.flatten().dictionary_encode()
+        different = found.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.__getitem__, different), np.int64, len(different))
         if self.new:
             lengths = np.fromiter(map(len, self.new), np.int64, len(self.new))
             ends = len(self.flat) + np.cumsum(lengths)
@@ -178,23 +194,24 @@ class WordEncoder(dict):
             self.starts = np.concatenate([self.starts, ends - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.new = []
-        lengths = self.lengths[numbers]
+        places = found.indices.to_numpy()
+        lengths = self.lengths[numbers][places]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
-        ids = self.flat[np.repeat(self.starts[numbers] - (ends - lengths), lengths)
+        ids = self.flat[np.repeat(self.starts[numbers][places] - (ends - lengths), lengths)
                         + np.arange(total)]
-        word_ends = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(n_words)])]
-        return ids, np.diff(word_ends)
+        return ids, np.diff(np.concatenate([[0], ends])[words.offsets.to_numpy()])
 
 
-def _groups(texts: list[bytes], doc_ids: list, limit: int = 1 << 21) -> Iterator[tuple]:
-    """Consecutive documents in groups of about ``limit`` bytes."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= limit or i == len(texts) - 1:
-            yield texts[start:i + 1], doc_ids[start:i + 1]
-            start, size = i + 1, 0
+def _groups(texts: pa.Array, limit: int = 1 << 22) -> Iterator[slice]:
+    """Places of consecutive texts in groups of about ``limit`` bytes."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < len(sizes):
+        before = sizes[start - 1] if start else 0
+        end = max(int(np.searchsorted(sizes, before + limit)), start) + 1
+        yield slice(start, min(end, len(sizes)))
+        start = end
 
 
 def write_token_store(documents: DataFrame, path: str, tokenizer_json: str,
@@ -227,11 +244,12 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_json: str,
                 [pa.array(v, t) for v, t in zip(row.values(), types)], names=list(row))
 
         for batch in batches:
-            for texts, doc_ids in _groups(text_bytes(batch), batch.column("doc_id").to_pylist()):
-                ids, lengths = encoder.encode(texts)
+            texts, doc_ids = batch.column("text"), batch.column("doc_id").to_pylist()
+            for group in _groups(texts):
+                ids, lengths = encoder.encode(texts[group])
                 text_ends = np.cumsum(lengths)
                 pending.append(np.insert(ids, text_ends, end_id))
-                ids_of += doc_ids
+                ids_of += doc_ids[group]
                 ends += (lengths + 1).tolist()
                 if sum(map(len, pending)) >= SEGMENT_TOKENS:
                     yield segment()

@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stumpline.llm import (common, decontamination, fixity, licenses, mixing, near_duplicates,
@@ -100,6 +101,23 @@ def test_token_store_equals_the_tokenizer(spark, odd_docs, tmp_path):
     assert token_codes.tokens_at(spark, str(tmp_path / "t"), list(wanted)) == wanted
 
 
+def test_words_are_looked_up_once_a_group_and_keep_the_tokenizers_ids():
+    class Counting(token_codes.WordEncoder):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+    words = ["and", "été,", "don't", "x1!?", "Échos.", "a<b", "it's", "ab%%'", "(ab)", "ﬁ", "\u00a0x"]
+    texts = [" ".join(words) + "\n"] * 50 + [None, "", " AND "]
+    encoder = Counting(token_codes.tokenizer_file())
+    ids, lengths = encoder.encode(pa.array(texts))
+    expected = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == sum(expected, []) and lengths.tolist() == [len(e) for e in expected]
+    assert encoder.looked_up <= len(words) + 1
+
+
 def test_token_store_of_an_empty_table(empty_docs):
     assert token_codes.store_tokens(empty_docs).count() == 0
 
