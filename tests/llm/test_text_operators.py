@@ -5,11 +5,13 @@ Rows are built here; the texts, addresses and numbers in them are made up for th
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -171,6 +173,29 @@ def test_perplexities_match_the_textbook_recursion(spark, order):
                        sequential_perplexities(trusted, texts, order), rtol=1e-5)
 
 
+def test_word_pairs_are_counted_with_their_words(spark):
+    texts = ["a b a b", None, " \t", "B\n c ", "a b"]
+    counts = quality_model.count_ngrams(spark.createDataFrame([(t,) for t in texts], "text string"))
+    hashed = {int(h): w for w, h in zip("abc", quality_model.word_hashes(pa.array(["a b c"]))[0])}
+    word = lambda h: hashed.get(h % 2 ** 64, "|")
+    found = {(word(r["w1"]), word(r["w0"])): r["times"] for r in counts.collect()}
+    assert found == {("|", "a"): 2, ("a", "b"): 3, ("b", "a"): 1, ("b", "|"): 2, ("|", "b"): 1,
+                     ("b", "c"): 1, ("c", "|"): 1}
+
+
+def test_judging_quality_gives_back_the_disk_of_its_shuffles(spark):
+    folder = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp")
+    shuffles = lambda: set(glob.glob(f"{folder}/blockmgr-*/*/shuffle_*.data"))
+    docs = spark.createDataFrame([(i, prose(i), "en") for i in range(40)],
+                                 "doc_id bigint, text string, lang string")
+    before = shuffles()
+    quality_model.judge_quality(docs, docs.select("doc_id"))
+    until = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not shuffles() - before
+
+
 def test_a_language_with_few_trusted_documents_has_its_own_limit(spark):
     rare = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(8)]
     texts = [(i, prose(i), "en") for i in range(300)] + [(300 + i, t, "de") for i, t in enumerate(rare)]
