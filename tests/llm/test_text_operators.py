@@ -21,6 +21,7 @@ import pytest
 
 from stumpline.llm import (common, decontamination, fixity, licenses, mixing, near_duplicates,
                            personal_data, quality_model, repetition, token_codes, toxicity)
+from stumpline.session import checkpoint_dir
 
 DDL = "doc_id bigint, text string, lang string, source string, n_chars bigint, size string"
 WORDS = [a + b for a in ("ba", "ko", "mi", "tu", "re") for b in ("", "la", "ne", "so", "vi")]
@@ -196,6 +197,22 @@ def test_judging_quality_gives_back_the_disk_of_its_shuffles(spark):
     assert not shuffles() - before
 
 
+def test_packed_ngrams_reach_workers_in_small_batches_and_counts_are_removed(spark, monkeypatch):
+    key, sizes = "spark.sql.execution.arrow.maxBytesPerBatch", []
+    before, score = spark.conf.get(key), quality_model.perplexities
+    monkeypatch.setattr(quality_model, "perplexities",
+                        lambda *given: sizes.append(spark.conf.get(key)) or score(*given))
+    work = checkpoint_dir(spark).removeprefix("file:")
+    tables = lambda: set(glob.glob(f"{work}/ngrams-*"))
+    docs = spark.createDataFrame([(i, prose(i), "en") for i in range(40)],
+                                 "doc_id bigint, text string, lang string")
+    there = tables()
+    assert quality_model.judge_quality(docs, docs.select("doc_id")).count() == 40
+    assert sizes == [str(quality_model.RECEIVED_BYTES)] and spark.conf.get(key) == before
+    # Only the counts of single words are left, not those of the pairs.
+    assert len(tables() - there) == 1
+
+
 def test_a_language_with_few_trusted_documents_has_its_own_limit(spark):
     rare = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(8)]
     texts = [(i, prose(i), "en") for i in range(300)] + [(300 + i, t, "de") for i, t in enumerate(rare)]
