@@ -201,6 +201,23 @@ def test_segments_reach_workers_one_at_a_time_and_phrases_leave_in_blocks(spark,
     assert sum(blocks, []) == [a + b" " + b for a in words for b in words]
 
 
+def test_only_phrases_that_pass_the_filter_are_spelled_out(spark, monkeypatch):
+    rows = [("en", "a b c a b d"), ("fr", "é b c")]
+    phrases = spark.createDataFrame([("en", b"a b"), ("en", b"a b c"), ("fr", "é b".encode())],
+                                    "lang string, phrase binary")
+    wanted, spelled, joined = collocations.phrase_filter(phrases), [], collocations._joined
+    monkeypatch.setattr(collocations, "_joined", lambda *given: (
+        spelled.append(found) or found for found in joined(*given)))
+    for lang, text in rows:
+        segment = collocations.Segment(lang)
+        segment.add(text.encode())
+        _, words, keys, places = next(collocations._read([segment.row()]))
+        inner = np.arange(len(words)) > 1
+        list(collocations._grow(words, keys, places, inner, inner, 5,
+                                lambda _, found: collocations._among(wanted, found)))
+    assert sum(spelled, []) == [b"a b", b"a b c", "é b".encode()]
+
+
 def test_filters_that_let_everything_through_change_no_collocation(spark, monkeypatch):
     monkeypatch.setattr(collocations, "phrase_filter",
                         lambda phrases: np.full(collocations.FILTER_BITS // 8, 255, np.uint8))
